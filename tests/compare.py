@@ -67,7 +67,7 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, ignore=RUN
     for c in a.columns:
         x, y = a[c].tolist(), e[c].tolist()
         for i, (u, v) in enumerate(zip(x, y)):
-            if _is_null(u) and _is_null(v):
+            if (_is_null(u) or _is_nan(u)) and (_is_null(v) or _is_nan(v)) and (_is_null(u) or _is_null(v)):
                 continue
             if isinstance(u, float) or isinstance(v, float):
                 if isinstance(u, float) and isinstance(v, float) and math.isnan(u) and math.isnan(v):
@@ -79,8 +79,12 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, ignore=RUN
 
 
 def _is_null(v) -> bool:
-    return v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v) and False)
+    return v is None or v is pd.NaT or v is pd.NA
 
 
 def assert_matches_sql(spark_df, sql: str, folder: str, tables: list[str], **kw):
     assert_frames_match(spark_df.toPandas(), duck(sql, folder, tables), **kw)
+
+
+def _is_nan(v) -> bool:
+    return isinstance(v, float) and math.isnan(v)
