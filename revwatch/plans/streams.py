@@ -1,7 +1,7 @@
 """Streaming jobs run over replays of the standard tables.
 
 The landing folder is streamed one hourly load per micro-batch; the topic is
-replayed one broker hour per micro-batch (alert results do not depend on how
+replayed six broker hours per micro-batch (alert results do not depend on how
 the topic is cut into micro-batches). Each run stages its source files, starts
 the real streaming queries with ``availableNow`` triggers and checkpoints in a
 fresh folder under the session's checkpoint root, waits for them, and returns
@@ -31,7 +31,7 @@ from revwatch.streaming.scorer import stateful_scores, stream_alerts
 AVAILABLE_NOW = {"availableNow": True}
 LANDING_ORDER = ["load_id", "ingest_seq"]
 TOPIC_ORDER = ["timestamp", "partition", "offset"]
-TOPIC_REPLAY_SECONDS = 3600
+TOPIC_REPLAY_SECONDS = 6 * 3600
 # Instant at which the monitor is stopped and restarted, and at which a fresh
 # version joins the topic.
 RESTART_AT = "2026-03-03 00:00:00"

@@ -41,12 +41,19 @@ def _make_scorer(order_by: Sequence[str], amount_col: str, out_cols: Sequence[st
         if state.hasTimedOut:
             state.remove()
             return
-        parts = list(frames)
+        parts = [p for p in frames if len(p)]
         if not parts:
             return
-        pdf = pd.concat(parts, ignore_index=True).sort_values(order_by, kind="mergesort")
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        cols = {c: pdf[c].to_numpy() for c in dict.fromkeys([*out_cols, *order_by, amount_col])}
+        if len(pdf) > 1:
+            if all(cols[c].dtype.kind in "iufMb" for c in order_by):
+                idx = np.lexsort([cols[c] for c in reversed(order_by)])
+            else:
+                idx = pdf.sort_values(order_by, kind="mergesort").index.to_numpy()
+            cols = {c: v[idx] for c, v in cols.items()}
         n0, s0 = state.get if state.exists else (0, 0.0)
-        amount = pdf[amount_col].to_numpy(dtype="float64", na_value=np.nan)
+        amount = cols[amount_col].astype("float64")
         ok = ~np.isnan(amount)
         vals = np.where(ok, amount, 0.0)
         n = n0 + np.cumsum(ok) - ok
@@ -57,10 +64,10 @@ def _make_scorer(order_by: Sequence[str], amount_col: str, out_cols: Sequence[st
         state.update((int(n0 + ok.sum()), float(s0 + vals.sum())))
         if idle_timeout_ms:
             state.setTimeoutDuration(idle_timeout_ms)
-        out = pdf[out_cols].copy()
+        out = {c: cols[c] for c in out_cols}
         out["running_mean_before"] = mean
         out["is_anomaly"] = np.where(spike, "true", "false")
-        yield out
+        yield pd.DataFrame(out)
 
     return score_account
 
