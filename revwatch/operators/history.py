@@ -25,6 +25,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revwatch.functions.rules import usable_amount
 
@@ -34,6 +35,32 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Colu
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
+def _encoded_keys(df: DataFrame, keys: Sequence[str], prefix: str) -> list[tuple[str, Column]]:
+    """Non-NULL stand-ins for grouping keys: a value column and an is-NULL flag.
+
+    Joining on these with a plain equi-join matches NULL with NULL, and - unlike
+    a null-safe join condition - lets the join reuse the hash partitioning of
+    the side already shuffled by them.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    out = []
+    for i, k in enumerate(keys):
+        dt = types[k]
+        filler = F.lit("") if isinstance(dt, T.StringType) else F.lit(0).cast(dt)
+        out.append((f"{prefix}v{i}", F.coalesce(F.col(k), filler)))
+        out.append((f"{prefix}n{i}", F.col(k).isNull()))
+    return out
+
+
+def _encoded_blocks(blocks: Sequence[Column], prefix: str) -> list[tuple[str, Column]]:
+    """Non-NULL block columns: a NULL block sorts first, as NULL order values do."""
+    out = []
+    for i, b in enumerate(blocks):
+        out.append((f"{prefix}n{i}", b.isNotNull()))
+        out.append((f"{prefix}v{i}", F.coalesce(b.cast("bigint"), F.lit(0).cast("bigint"))))
+    return out
+
+
 def running_history(
     rows: DataFrame,
     keys: Sequence[str],
@@ -51,20 +78,39 @@ def running_history(
 
     ``base`` optionally seeds each key with earlier history: a DataFrame with
     the key columns plus ``base_count`` and ``base_sum`` (NULL keys match NULL).
+
+    Plan: the rows are shuffled once, by (key, block), for the in-block
+    running window. Block totals come from a narrow second scan with partial
+    aggregation, so their shuffle carries one row per block and task. The
+    small per-block offsets are joined back on the same non-NULL columns the
+    rows are partitioned by, so the rows are never shuffled again (and the
+    offsets are broadcast when the optimizer finds them small).
     """
     keys = list(keys)
-    bcols = [f"_blk{i}" for i in range(len(blocks))]
-    group = keys + bcols
+    kcols = _encoded_keys(rows, keys, "_k")
+    knames = [n for n, _ in kcols]
+    bcols = _encoded_blocks(blocks, "_blk")
+    bnames = [n for n, _ in bcols]
+    group = knames + bnames
     use = usable_amount(F.col(amount_col))
     x = rows.select(
         "*",
-        *[b.alias(n) for b, n in zip(blocks, bcols)],
+        *[c.alias(n) for n, c in kcols],
+        *[c.alias(n) for n, c in bcols],
         F.when(use, F.lit(1)).otherwise(F.lit(0)).alias("_uc"),
         F.when(use, F.col(amount_col)).alias("_ua"),
     )
+    before = Window.partitionBy(*group).orderBy(*order_by).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    scored = x.select(
+        "*",
+        F.coalesce(F.sum("_uc").over(before), F.lit(0)).alias("_wc"),
+        F.coalesce(F.sum("_ua").over(before), F.lit(0.0)).alias("_ws"),
+    )
 
     per_block = x.groupBy(*group).agg(F.sum("_uc").alias("_bc"), F.sum("_ua").alias("_bs"))
-    over_blocks = Window.partitionBy(*keys).orderBy(*bcols).rowsBetween(
+    over_blocks = Window.partitionBy(*knames).orderBy(*bnames).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = per_block.select(
@@ -73,26 +119,19 @@ def running_history(
         F.coalesce(F.sum("_bs").over(over_blocks), F.lit(0.0)).alias("_ps"),
     )
     if base is not None:
-        b = base.select(*keys, "base_count", "base_sum")
-        offsets = offsets.join(b, null_safe_on(offsets, b, keys), "left").select(
-            *[offsets[c] for c in group],
-            (offsets["_pc"] + F.coalesce(b["base_count"], F.lit(0))).alias("_pc"),
-            (offsets["_ps"] + F.coalesce(b["base_sum"], F.lit(0.0))).alias("_ps"),
+        b = base.select(*[c.alias(n) for n, c in _encoded_keys(base, keys, "_k")],
+                        "base_count", "base_sum")
+        offsets = offsets.join(b, knames, "left").select(
+            *group,
+            (F.col("_pc") + F.coalesce(F.col("base_count"), F.lit(0))).alias("_pc"),
+            (F.col("_ps") + F.coalesce(F.col("base_sum"), F.lit(0.0))).alias("_ps"),
         )
 
-    in_block = Window.partitionBy(*group).orderBy(*order_by).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    scored = x.select(
-        "*",
-        F.coalesce(F.sum("_uc").over(in_block), F.lit(0)).alias("_wc"),
-        F.coalesce(F.sum("_ua").over(in_block), F.lit(0.0)).alias("_ws"),
-    )
-    joined = scored.join(offsets, null_safe_on(scored, offsets, group), "inner")
+    joined = scored.join(offsets, group, "inner")
     return joined.select(
-        *[scored[c] for c in rows.columns],
-        (offsets["_pc"] + scored["_wc"]).cast("bigint").alias("prior_count"),
-        (offsets["_ps"] + scored["_ws"]).alias("prior_sum"),
+        *[F.col(c) for c in rows.columns],
+        (F.col("_pc") + F.col("_wc")).cast("bigint").alias("prior_count"),
+        (F.col("_ps") + F.col("_ws")).alias("prior_sum"),
     )
 
 
@@ -109,18 +148,23 @@ def idle_sessions(
     A gap opens when more than ``gap_seconds`` of ``time_col`` separate a row
     from the key's previous row in ``order_by``. Rows of one key with the same
     ``idle_session`` share a history; a new session empties it. Computed in
-    the same two levels as :func:`running_history`, so hot keys stay split.
+    the same two levels as :func:`running_history`: the rows are shuffled once
+    by (key, block); per-block summaries (last time, gap count) are small and
+    joined back on the columns the rows are already partitioned by.
     """
     keys = list(keys)
-    bcols = [f"_sblk{i}" for i in range(len(blocks))]
-    group = keys + bcols
-    x = rows.select("*", *[b.alias(n) for b, n in zip(blocks, bcols)])
+    kcols = _encoded_keys(rows, keys, "_k")
+    knames = [n for n, _ in kcols]
+    bcols = _encoded_blocks(blocks, "_sblk")
+    bnames = [n for n, _ in bcols]
+    group = knames + bnames
+    x = rows.select("*", *[c.alias(n) for n, c in kcols], *[c.alias(n) for n, c in bcols])
 
     order_struct = F.struct(*[F.col(c) for c in order_by])
     last_in_block = x.groupBy(*group).agg(F.max_by(F.col(time_col), order_struct).alias("_last"))
     prev_block = last_in_block.select(
         *group,
-        F.lag("_last").over(Window.partitionBy(*keys).orderBy(*bcols)).alias("_prev_last"),
+        F.lag("_last").over(Window.partitionBy(*knames).orderBy(*bnames)).alias("_prev_last"),
     )
 
     w = Window.partitionBy(*group).orderBy(*order_by)
@@ -129,20 +173,20 @@ def idle_sessions(
         F.row_number().over(w).alias("_rn"),
         F.lag(time_col).over(w).alias("_prev_in"),
     )
-    j = with_prev.join(prev_block, null_safe_on(with_prev, prev_block, group), "inner")
-    prev_time = F.when(j["_rn"] == 1, prev_block["_prev_last"]).otherwise(j["_prev_in"])
+    j = with_prev.join(prev_block, group, "inner")
+    prev_time = F.when(F.col("_rn") == 1, F.col("_prev_last")).otherwise(F.col("_prev_in"))
     gap = F.coalesce(
-        (F.unix_micros(j[time_col]) - F.unix_micros(prev_time)) > F.lit(gap_seconds * 1_000_000),
+        (F.unix_micros(F.col(time_col)) - F.unix_micros(prev_time)) > F.lit(gap_seconds * 1_000_000),
         F.lit(False),
     )
-    flagged = j.select(*[with_prev[c] for c in x.columns], gap.cast("int").alias("_gap"))
+    flagged = j.select(*[F.col(c) for c in x.columns], gap.cast("int").alias("_gap"))
 
     gaps_per_block = flagged.groupBy(*group).agg(F.sum("_gap").alias("_g"))
     gap_offsets = gaps_per_block.select(
         *group,
         F.coalesce(
             F.sum("_g").over(
-                Window.partitionBy(*keys).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
+                Window.partitionBy(*knames).orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ).alias("_go"),
@@ -153,8 +197,8 @@ def idle_sessions(
             Window.partitionBy(*group).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
         ).alias("_gw"),
     )
-    out = within.join(gap_offsets, null_safe_on(within, gap_offsets, group), "inner")
+    out = within.join(gap_offsets, group, "inner")
     return out.select(
-        *[within[c] for c in rows.columns],
-        (gap_offsets["_go"] + within["_gw"]).cast("bigint").alias("idle_session"),
+        *[F.col(c) for c in rows.columns],
+        (F.col("_go") + F.col("_gw")).cast("bigint").alias("idle_session"),
     )
