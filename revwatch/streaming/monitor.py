@@ -10,13 +10,13 @@ a new version on a live topic starts at the latest offsets.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from revwatch.sources.sinks import start_parquet_sink
+from revwatch.sources.sinks import start_parquet_sink, start_update_feed
 from revwatch.streaming.rollup import watermarked_rollup
 from revwatch.streaming.scorer import stateful_scores, stream_alerts
 
@@ -50,8 +50,14 @@ def start_monitor(
     rollup: bool = True,
     alerts: bool = True,
     idle_timeout_ms: int | None = None,
+    updates_sink: str | Callable | None = None,
 ) -> dict[str, StreamingQuery]:
-    """Start the rollup and/or alert queries on a decoded transaction stream."""
+    """Start the rollup and/or alert queries on a decoded transaction stream.
+
+    ``updates_sink`` (off by default) also starts the provisional update feed:
+    an update-mode rollup with its own state and checkpoint, written to a sink
+    format such as ``console`` or ``memory`` or to a ``foreachBatch`` function.
+    """
     queries: dict[str, StreamingQuery] = {}
     if rollup:
         queries["rollup"] = start_parquet_sink(
@@ -62,6 +68,10 @@ def start_monitor(
                                                 idle_timeout_ms=idle_timeout_ms))
         queries["alerts"] = start_parquet_sink(flagged, paths.alerts, paths.checkpoint("alerts"),
                                                trigger=trigger)
+    if updates_sink is not None:
+        queries["updates"] = start_update_feed(
+            watermarked_rollup(transactions), paths.checkpoint("updates"), sink=updates_sink,
+            trigger=trigger)
     return queries
 
 

@@ -3,8 +3,10 @@
 Each account's state is its lifetime usable count and sum, kept in Spark's
 checkpointed state store across micro-batches (``applyInPandasWithState``).
 Within a micro-batch an account's rows are sorted by the arrival order and
-scored with vectorized prefix sums, each against the history before it; the
-state is then advanced by the batch totals. Scores do not depend on how the
+given the count and sum of its earlier usable amounts with vectorized prefix
+sums; the state is then advanced by the batch totals. The baseline and flag are
+derived from those two numbers by the same Column expressions the batch scorer
+uses, so the spike rule is written once. Scores do not depend on how the
 input is cut into micro-batches, and equal the batch scorer's.
 
 Without a timeout, state never expires. With ``idle_timeout_ms`` an account
@@ -24,13 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revwatch.functions.rules import FACTOR, MIN_HISTORY
+from revwatch.functions.rules import FACTOR, MIN_HISTORY, flag_text, is_spike, prior_mean
 
 STATE_SCHEMA = "prior_count LONG, prior_sum DOUBLE"
 
 
 def _make_scorer(order_by: Sequence[str], amount_col: str, out_cols: Sequence[str],
-                 min_history: int, factor: float, idle_timeout_ms: int | None):
+                 idle_timeout_ms: int | None):
+    """The per-account state function: prior usable count and sum of every row."""
     order_by = list(order_by)
     out_cols = list(out_cols)
 
@@ -56,17 +59,12 @@ def _make_scorer(order_by: Sequence[str], amount_col: str, out_cols: Sequence[st
         amount = cols[amount_col].astype("float64")
         ok = ~np.isnan(amount)
         vals = np.where(ok, amount, 0.0)
-        n = n0 + np.cumsum(ok) - ok
-        s = s0 + np.concatenate(([0.0], np.cumsum(vals)[:-1]))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            mean = np.where(n > 0, s / np.maximum(n, 1), amount)
-            spike = ok & (n >= min_history) & ~np.isnan(mean) & (np.abs(amount) > factor * np.abs(mean))
         state.update((int(n0 + ok.sum()), float(s0 + vals.sum())))
         if idle_timeout_ms:
             state.setTimeoutDuration(idle_timeout_ms)
         out = {c: cols[c] for c in out_cols}
-        out["running_mean_before"] = mean
-        out["is_anomaly"] = np.where(spike, "true", "false")
+        out["prior_count"] = n0 + np.cumsum(ok) - ok
+        out["prior_sum"] = s0 + np.concatenate(([0.0], np.cumsum(vals)[:-1]))
         yield pd.DataFrame(out)
 
     return score_account
@@ -83,20 +81,33 @@ def stateful_scores(
     idle_timeout_ms: int | None = None,
 ) -> DataFrame:
     """Score every row of a stream; adds ``running_mean_before``, ``is_anomaly``
-    and ``detected_at`` (the micro-batch time) to ``carry`` + key, id and amount."""
+    and ``detected_at`` (the micro-batch time) to ``carry`` + key, id and amount.
+
+    The state function yields each row's prior count and sum only; baseline and
+    flag come from the same Column expressions the batch scorer uses.
+    """
     out_cols = [*carry, key, "transaction_id", amount_col]
     needed = list(dict.fromkeys([*out_cols, *order_by]))
     fields = {f.name: f for f in transactions.schema.fields}
     out_schema = T.StructType(
         [T.StructField(c, fields[c].dataType) for c in out_cols]
-        + [T.StructField("running_mean_before", T.DoubleType()),
-           T.StructField("is_anomaly", T.StringType())]
+        + [T.StructField("prior_count", T.LongType()),
+           T.StructField("prior_sum", T.DoubleType())]
     )
-    fn = _make_scorer(order_by, amount_col, out_cols, min_history, factor, idle_timeout_ms)
+    fn = _make_scorer(order_by, amount_col, out_cols, idle_timeout_ms)
     timeout = "ProcessingTimeTimeout" if idle_timeout_ms else "NoTimeout"
-    scored = transactions.select(*needed).groupBy(key).applyInPandasWithState(
+    priors = transactions.select(*needed).groupBy(key).applyInPandasWithState(
         fn, out_schema, STATE_SCHEMA, "append", timeout)
-    return scored.withColumn("detected_at", F.current_timestamp())
+    amount = F.col(amount_col)
+    mean = prior_mean(F.col("prior_count"), F.col("prior_sum"), amount)
+    return (
+        priors.withColumn("running_mean_before", mean)
+        .withColumn("is_anomaly", flag_text(is_spike(amount, F.col("prior_count"),
+                                                     F.col("running_mean_before"),
+                                                     min_history, factor)))
+        .drop("prior_count", "prior_sum")
+        .withColumn("detected_at", F.current_timestamp())
+    )
 
 
 def stream_alerts(scored: DataFrame) -> DataFrame:
