@@ -132,3 +132,124 @@ def stream_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def stream_rollup_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The last provisional value per group of the update-mode feed."""
     return latest_updates(topic_lateness(spark, folder))
+
+
+# DuckDB: every message decoded by the same rules (undecodable payloads give NULLs).
+_DECODED = r"""
+WITH raw AS (
+  SELECT "partition", "offset", "timestamp", value, decode(value) AS txt FROM txn_messages
+), obj AS (
+  SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS o FROM raw
+), f AS (
+  SELECT *, json_extract_string(o, '$.event_time') AS et,
+            json_type(json_extract(o, '$.amount')) AS amount_type,
+            json_extract_string(o, '$.amount') AS amount_text
+  FROM obj
+), decoded AS (
+  SELECT "partition", "offset", "timestamp", value,
+         json_extract_string(o, '$.transaction_id') AS transaction_id,
+         json_extract_string(o, '$.account_id') AS account_id,
+         json_extract_string(o, '$.source_system') AS source_system,
+         CASE WHEN amount_type IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') THEN CAST(amount_text AS DOUBLE)
+              WHEN amount_type = 'VARCHAR' AND amount_text = 'NaN' THEN CAST('NaN' AS DOUBLE)
+         END AS amount,
+         json_extract_string(o, '$.currency') AS currency,
+         CASE WHEN regexp_full_match(et, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
+              THEN try_cast(CASE WHEN regexp_matches(et, '(Z|[+-]\d{2}:\d{2})$') THEN et ELSE et || 'Z' END
+                            AS TIMESTAMPTZ) END AS event_time
+  FROM f
+)
+"""
+
+_FIELDS = "transaction_id, account_id, source_system, amount, currency, event_time"
+
+DECODE_MESSAGES_SQL = _DECODED + f'SELECT "partition", "offset", "timestamp", {_FIELDS} FROM decoded'
+
+UNDECODABLE_MESSAGES_SQL = _DECODED + """
+SELECT "partition", "offset", "timestamp", decode(value) AS payload FROM decoded
+WHERE transaction_id IS NULL AND account_id IS NULL AND source_system IS NULL
+  AND amount IS NULL AND currency IS NULL AND event_time IS NULL
+"""
+
+_WSTART = "to_timestamp((epoch_us(event_time) // 120000000) * 120)"
+_WEND = "to_timestamp((epoch_us(event_time) // 120000000) * 120 + 120)"
+_ROLLUP_OVER = """
+SELECT {{'start': {ws}, 'end': {we}}} AS window, account_id, source_system,
+       sum(amount) AS total_amount, count(transaction_id) AS txn_count,
+       account_id || '_' || source_system || '_' || strftime(timezone('UTC', {ws}), '%Y%m%d%H%M%S')
+         AS aggregation_id,
+       now() AS batch_timestamp
+FROM {src} WHERE event_time IS NOT NULL
+GROUP BY ALL
+"""
+
+TOPIC_BACKFILL_ROLLUP_SQL = _DECODED + _ROLLUP_OVER.format(ws=_WSTART, we=_WEND, src="decoded")
+
+TOPIC_ACCOUNT_STATE_SQL = _DECODED + """
+SELECT account_id, count(*)::DOUBLE AS running_count, avg(amount) AS running_mean
+FROM decoded WHERE amount IS NOT NULL AND NOT isnan(amount)
+GROUP BY account_id
+"""
+
+_ALERTS_OVER = """
+, h AS (
+  SELECT *, (amount IS NOT NULL AND NOT isnan(amount)) AS ok FROM {src}
+), s AS (
+  SELECT *,
+    coalesce(sum(CASE WHEN ok THEN 1 ELSE 0 END) OVER w, 0) AS n,
+    coalesce(sum(CASE WHEN ok THEN amount END) OVER w, 0) AS sm
+  FROM h
+  WINDOW w AS (PARTITION BY account_id ORDER BY "timestamp", "partition", "offset"
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), m AS (SELECT *, CASE WHEN n > 0 THEN sm / n ELSE amount END AS mb FROM s)
+SELECT "partition", "offset", account_id, transaction_id, amount, mb AS running_mean_before,
+       'true' AS is_anomaly, now() AS detected_at
+FROM m WHERE ok AND n >= 5 AND abs(amount) > 4 * abs(mb)
+"""
+
+TOPIC_BACKFILL_ALERTS_SQL = _DECODED + _ALERTS_OVER.format(src="decoded")
+
+# A new version joining at the restart instant sees only later messages.
+VERSIONED_FRESH_START_SQL = _DECODED + (
+    ", visible AS (SELECT * FROM decoded WHERE \"timestamp\" >= TIMESTAMPTZ '2026-03-03 00:00:00+00')"
+    + _ALERTS_OVER.format(src="visible"))
+
+# The 30-second stream: each message's interval, the late cutoff, and its fate.
+_TAGGED = _DECODED + f"""
+, t AS (
+  SELECT *, epoch_us("timestamp") // 30000000 AS iv, {_WSTART} AS wstart, {_WEND} AS wend FROM decoded
+), b AS (
+  SELECT iv, count(*) AS messages, max(event_time) AS bmax,
+         count(*) FILTER (WHERE event_time IS NULL) AS null_time_messages
+  FROM t GROUP BY iv
+), c AS (
+  SELECT *, max(bmax) OVER (ORDER BY iv RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS mx,
+            max(bmax) OVER (ORDER BY iv RANGE BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
+              - INTERVAL 3 MINUTE AS cutoff
+  FROM b
+), tagged AS (
+  SELECT t.*, coalesce(t.event_time IS NOT NULL AND t.wend <= c.cutoff, false) AS dropped
+  FROM t JOIN c USING (iv)
+), kept AS (SELECT * FROM tagged WHERE NOT dropped)
+, fin AS (SELECT max(event_time) - INTERVAL 3 MINUTE AS wm FROM decoded)
+"""
+
+STREAM_LATE_MESSAGES_SQL = _TAGGED + """
+SELECT "partition", "offset", "timestamp", account_id, source_system, amount, event_time,
+       {'start': wstart, 'end': wend} AS window
+FROM tagged WHERE dropped
+"""
+
+STREAM_WATERMARK_TRACE_SQL = _TAGGED + """
+SELECT to_timestamp(c.iv * 30) AS interval_start, c.messages, c.mx AS max_event_time,
+       c.mx - INTERVAL 3 MINUTE AS watermark, c.cutoff AS late_cutoff,
+       (SELECT count(*) FROM tagged x WHERE x.iv = c.iv AND x.dropped) AS dropped_messages,
+       c.null_time_messages
+FROM c
+"""
+
+STREAM_ROLLUP_UPDATES_SQL = _TAGGED + _ROLLUP_OVER.format(ws="wstart", we="wend", src="kept")
+
+STREAM_REVENUE_ROLLUP_SQL = _TAGGED + (
+    ", r AS (" + _ROLLUP_OVER.format(ws="wstart", we="wend", src="kept") + ")"
+    " SELECT r.* FROM r, fin WHERE r.window['end'] <= fin.wm")
