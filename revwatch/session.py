@@ -30,9 +30,11 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Reads the folder the cluster configured. If none is set (as in a local
-    test), a new temporary folder is made and registered as the session's
-    checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    Reads the folder the cluster configured. If none is set and the session
+    runs in local mode (as in a test), a new temporary folder is made and
+    registered as the session's checkpoint folder, so ``DataFrame.checkpoint``
+    works too. On a cluster a machine-local folder would be lost with its
+    executor, so an unset folder is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -42,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, S3, ...)")
     local = tempfile.mkdtemp(prefix="revwatch-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")

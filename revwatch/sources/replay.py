@@ -6,6 +6,11 @@ Parquet file per batch number in a source folder, with strictly increasing
 modification times; a file stream with ``maxFilesPerTrigger=1`` then reads
 exactly one batch per trigger, in batch order. Files can be staged in several
 steps (the first batches, then the rest) to stop and resume a query.
+
+Each batch is written by one task, so a replay suits tests and backfills of
+moderate size; a live job reads the landing folder or the topic directly
+(:func:`revwatch.sources.tables.read_landing_stream`,
+:func:`revwatch.sources.kafka.read_topic_stream`).
 """
 
 from __future__ import annotations

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MESSAGE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 LANDING_COLUMNS = (
@@ -52,3 +53,17 @@ def interval_index(ts: str | F.Column, seconds: int) -> F.Column:
 def interval_start(index: str | F.Column, seconds: int) -> F.Column:
     c = F.col(index) if isinstance(index, str) else index
     return F.timestamp_micros(c * F.lit(seconds * 1_000_000))
+
+
+def read_landing_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """The live landing folder as a stream of new Parquet files.
+
+    Files are picked up in arrival order; ``max_files_per_trigger`` bounds a
+    micro-batch (set it to the number of files of one load to keep one load
+    per micro-batch).
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
