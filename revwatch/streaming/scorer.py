@@ -11,7 +11,9 @@ input is cut into micro-batches, and equal the batch scorer's.
 
 Without a timeout, state never expires. With ``idle_timeout_ms`` an account
 that receives nothing for that long (processing time) is evicted, and its
-warm-up starts again.
+warm-up starts again. Expiring state needs batches to run even without new
+data, so a query with a timeout never ends by itself: run it on a
+processing-time trigger (not ``availableNow``) and stop it when done.
 
 A micro-batch holds all of one account's rows of that batch in one Python
 worker; bound micro-batches (``maxOffsetsPerTrigger``, ``maxFilesPerTrigger``)
