@@ -143,26 +143,36 @@ def landing_resume_alerts(spark: SparkSession, folder: str, first_loads: int = 2
 
 
 def stream_publish_transactions(spark: SparkSession, folder: str,
-                                bootstrap_servers: str | None = None) -> DataFrame:
+                                bootstrap_servers: str | None = None,
+                                first_loads: int = 24) -> DataFrame:
     """Publish landing loads as keyed JSON messages from a checkpointed stream.
 
-    With ``bootstrap_servers`` the messages go to Kafka; otherwise they are
-    appended to a Parquet copy of the topic (exactly once, by the file sink's
-    commit log), which is returned.
+    The stream is stopped after ``first_loads`` loads and restarted from its
+    checkpoint with the rest, as a deployment restart would. With
+    ``bootstrap_servers`` the messages go to Kafka (at least once); otherwise
+    they are appended to a Parquet copy of the topic, exactly once by the file
+    sink's commit log, which is returned.
     """
     from revwatch.sources.kafka import write_topic_stream
 
     r = _landing_replay(spark, folder, "stream_publish_transactions",
                         ["ingest_seq", "load_id", *TRANSACTION_FIELDS])
-    r.stage()
-    messages = encode_transactions(r.stream())
     ckpt = f"{r.run}/checkpoints/publish"
-    if bootstrap_servers:
-        q = write_topic_stream(messages, bootstrap_servers, ckpt, trigger=AVAILABLE_NOW)
+
+    def run() -> None:
+        messages = encode_transactions(r.stream())
+        if bootstrap_servers:
+            q = write_topic_stream(messages, bootstrap_servers, ckpt, trigger=AVAILABLE_NOW)
+        else:
+            q = start_parquet_sink(messages, f"{r.run}/topic", ckpt, trigger=AVAILABLE_NOW)
         await_all([q])
-        return messages.sparkSession.createDataFrame([], "key binary, value binary")
-    q = start_parquet_sink(messages, f"{r.run}/topic", ckpt, trigger=AVAILABLE_NOW)
-    await_all([q])
+
+    r.stage(F.col("load_id") < first_loads)
+    run()
+    r.stage(F.col("load_id") >= first_loads)
+    run()
+    if bootstrap_servers:
+        return spark.createDataFrame([], "key binary, value binary")
     return spark.read.parquet(f"{r.run}/topic")
 
 

@@ -19,3 +19,15 @@ def test_resumed_alert_stream_equals_batch_alerts(spark, odd):
     assert resumed.count() == resumed.select("ingest_seq").distinct().count()
     assert_frames_match(resumed.toPandas(), batch.toPandas())
     assert resumed.where(F.col("detected_at").isNull()).count() == 0
+
+
+def test_stream_publish_sends_every_row_once_across_a_restart(spark, odd):
+    from revwatch.functions.codec import decode_transactions
+    from revwatch.plans import topic
+
+    fields = ["transaction_id", "account_id", "source_system", "amount", "currency", "event_time"]
+    streamed = decode_transactions(streams.stream_publish_transactions(spark, odd), keep=["key"])
+    batch = decode_transactions(topic.publish_transactions(spark, odd), keep=["key"])
+    assert streamed.count() == spark.read.parquet(f"{odd}/txn_landing.parquet").count()
+    assert streamed.select("key", *fields).exceptAll(batch.select("key", *fields)).count() == 0
+    assert batch.select("key", *fields).exceptAll(streamed.select("key", *fields)).count() == 0
