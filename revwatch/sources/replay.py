@@ -1,7 +1,7 @@
 """Replay a table as a file stream, one micro-batch per batch number.
 
 Backfills and tests need a stream whose micro-batches are known: one per hourly
-load, per broker hour or per fixture batch. The table is laid out as one
+load, per broker hour or per test batch. The table is laid out as one
 Parquet file per batch number in a source folder, with strictly increasing
 modification times; a file stream with ``maxFilesPerTrigger=1`` then reads
 exactly one batch per trigger, in batch order. Files can be staged in several

@@ -1,4 +1,4 @@
-"""Helpers comparing a Spark result with DuckDB reference SQL or another frame."""
+"""Helpers comparing a Spark result with DuckDB SQL or another frame."""
 
 from __future__ import annotations
 

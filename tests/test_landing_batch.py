@@ -1,4 +1,4 @@
-"""Batch landing jobs against DuckDB reference SQL."""
+"""Batch landing jobs against DuckDB SQL."""
 
 import pytest
 

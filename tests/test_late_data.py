@@ -1,4 +1,4 @@
-"""Late-data reports of the landing stream against DuckDB reference SQL."""
+"""Late-data reports of the landing stream against DuckDB SQL."""
 
 import os
 

@@ -1,4 +1,4 @@
-"""Topic jobs against DuckDB reference SQL that decodes the payloads itself."""
+"""Topic jobs against DuckDB SQL that decodes the payloads itself."""
 
 import os
 
