@@ -19,6 +19,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder_name, name, job, sql):
+def test_matches_duckdb_sql(spark, data_root, folder_name, name, job, sql):
     folder = os.path.join(data_root, folder_name)
     assert_matches_sql(job(spark, folder), sql, folder, ["txn_landing"])
