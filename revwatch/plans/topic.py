@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from revwatch.functions.codec import TRANSACTION_FIELDS, decode_transactions, encode_transactions
 from revwatch.operators.lateness import (
     finalized_rollup,
+    late_gap,
     latest_updates,
     lateness,
     watermark_trace,
@@ -129,6 +130,12 @@ def stream_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return finalized_rollup(topic_lateness(spark, folder))
 
 
+def stream_late_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per window group of the topic: complete batch totals beside what the
+    30-second streaming rollup finalized (NULL when it finalized nothing)."""
+    return late_gap(decoded_messages(spark, folder), topic_lateness(spark, folder))
+
+
 def stream_rollup_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The last provisional value per group of the update-mode feed."""
     return latest_updates(topic_lateness(spark, folder))
@@ -253,3 +260,18 @@ STREAM_ROLLUP_UPDATES_SQL = _TAGGED + _ROLLUP_OVER.format(ws="wstart", we="wend"
 STREAM_REVENUE_ROLLUP_SQL = _TAGGED + (
     ", r AS (" + _ROLLUP_OVER.format(ws="wstart", we="wend", src="kept") + ")"
     " SELECT r.* FROM r, fin WHERE r.window['end'] <= fin.wm")
+
+STREAM_LATE_GAP_SQL = _TAGGED + f"""
+, allr AS (
+  SELECT {{'start': wstart, 'end': wend}} AS window, account_id, source_system,
+         sum(amount) AS total_amount_all, count(transaction_id) AS txn_count_all
+  FROM t WHERE event_time IS NOT NULL GROUP BY ALL
+), finr AS (
+  SELECT r.* FROM ({_ROLLUP_OVER.format(ws="wstart", we="wend", src="kept")}) r, fin
+  WHERE r.window['end'] <= fin.wm
+)
+SELECT a.*, f.total_amount AS total_amount_final, f.txn_count AS txn_count_final
+FROM allr a LEFT JOIN finr f
+  ON a.window = f.window AND a.account_id IS NOT DISTINCT FROM f.account_id
+ AND a.source_system IS NOT DISTINCT FROM f.source_system
+"""
