@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from revwatch.sources.sinks import start_parquet_sink, start_update_feed
+from revwatch.streaming.batch_scorer import start_batch_scorer
 from revwatch.streaming.rollup import watermarked_rollup
 from revwatch.streaming.scorer import stateful_scores, stream_alerts
 
@@ -51,19 +52,31 @@ def start_monitor(
     alerts: bool = True,
     idle_timeout_ms: int | None = None,
     updates_sink: str | Callable | None = None,
+    split_blocks: Callable | None = None,
 ) -> dict[str, StreamingQuery]:
     """Start the rollup and/or alert queries on a decoded transaction stream.
 
     ``updates_sink`` (off by default) also starts the provisional update feed:
     an update-mode rollup with its own state and checkpoint, written to a sink
     format such as ``console`` or ``memory`` or to a ``foreachBatch`` function.
+
+    ``split_blocks`` (a function returning block expressions of the order)
+    switches the alert query to the skew-safe micro-batch scorer of
+    :mod:`revwatch.streaming.batch_scorer`, for streams where one account
+    carries a large share of every micro-batch. Its alerts are read with
+    :func:`revwatch.streaming.batch_scorer.read_batch_alerts` on ``paths.alerts``.
     """
     queries: dict[str, StreamingQuery] = {}
     if rollup:
         queries["rollup"] = start_parquet_sink(
             watermarked_rollup(transactions), paths.rollup, paths.checkpoint("rollup"),
             trigger=trigger)
-    if alerts:
+    if alerts and split_blocks is not None:
+        output = [*carry, "account_id", "transaction_id", "amount", "running_mean_before",
+                  "is_anomaly", "detected_at"]
+        queries["alerts"] = start_batch_scorer(transactions, paths.alerts, paths.checkpoint("alerts"),
+                                               order_by, split_blocks, output, trigger)
+    elif alerts:
         flagged = stream_alerts(stateful_scores(transactions, order_by, carry,
                                                 idle_timeout_ms=idle_timeout_ms))
         queries["alerts"] = start_parquet_sink(flagged, paths.alerts, paths.checkpoint("alerts"),

@@ -31,3 +31,23 @@ def test_stream_publish_sends_every_row_once_across_a_restart(spark, odd):
     assert streamed.count() == spark.read.parquet(f"{odd}/txn_landing.parquet").count()
     assert streamed.select("key", *fields).exceptAll(batch.select("key", *fields)).count() == 0
     assert batch.select("key", *fields).exceptAll(streamed.select("key", *fields)).count() == 0
+
+
+def test_skew_safe_batch_scorer_equals_batch_alerts(spark, odd, scratch):
+    from revwatch.plans.landing import arrival_blocks
+    from revwatch.plans.streams import AVAILABLE_NOW, SCORE_INPUT, Replay
+    from revwatch.streaming.batch_scorer import read_batch_alerts, start_batch_scorer
+    from revwatch.streaming.monitor import await_all
+
+    rows = spark.read.parquet(f"{odd}/txn_landing.parquet").select(*SCORE_INPUT)
+    r = Replay(spark, scratch, rows, "load_id", ["ingest_seq"])
+    out = ["ingest_seq", "account_id", "transaction_id", "amount", "running_mean_before",
+           "is_anomaly", "detected_at"]
+    r.stage(F.col("load_id") < 24)
+    await_all([start_batch_scorer(r.stream(), f"{scratch}/scored", f"{scratch}/ck",
+                                  ["load_id", "ingest_seq"], arrival_blocks, out, AVAILABLE_NOW)])
+    r.stage(F.col("load_id") >= 24)
+    await_all([start_batch_scorer(r.stream(), f"{scratch}/scored", f"{scratch}/ck",
+                                  ["load_id", "ingest_seq"], arrival_blocks, out, AVAILABLE_NOW)])
+    got = read_batch_alerts(spark, f"{scratch}/scored")
+    assert_frames_match(got.toPandas(), landing.spike_alerts(spark, odd).toPandas())
