@@ -25,7 +25,7 @@ def _topic(spark):
     return encode_transactions(df, keep=["partition", "offset", "timestamp", "slice"])
 
 
-def _run(spark, scratch, version, feed):
+def _run(spark, scratch, version, feed, split_blocks=None):
     src = f"{scratch}/{version}-src"
     msgs = _topic(spark)
     stage_batches(msgs, "slice", src, f"{scratch}/staging")
@@ -37,7 +37,8 @@ def _run(spark, scratch, version, feed):
         batch.write.mode("append").parquet(feed)
 
     qs = start_monitor(txns, paths, ORDER, carry=["partition", "offset"],
-                       trigger={"availableNow": True}, updates_sink=collect)
+                       trigger={"availableNow": True}, updates_sink=collect,
+                       split_blocks=split_blocks)
     assert set(qs) == {"rollup", "alerts", "updates"}
     await_all(qs, 300)
     return paths
@@ -55,3 +56,14 @@ def test_fan_out_and_versions(spark, scratch):
     assert v3.alerts != v2.alerts and v3.checkpoint("alerts") != v2.checkpoint("alerts")
     assert sorted(os.listdir(v2.alerts)) == before
     assert spark.read.parquet(v3.alerts).count() == 4
+
+
+def test_skew_safe_alerts_option(spark, scratch):
+    from revwatch.streaming.batch_scorer import read_batch_alerts
+
+    paths = _run(spark, scratch, "v9", f"{scratch}/feed-v9",
+                 split_blocks=lambda: [F.floor(F.unix_micros("timestamp") / 60_000_000)])
+    got = read_batch_alerts(spark, paths.alerts)
+    assert got.count() == 4
+    assert got.where(F.col("amount") != 9000.0).count() == 0
+    assert set(got.columns) >= {"partition", "offset", "running_mean_before", "detected_at"}
