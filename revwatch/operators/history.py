@@ -30,6 +30,27 @@ from pyspark.sql import types as T
 from revwatch.functions.rules import usable_amount
 
 
+def time_blocks(rows: DataFrame, ts_col: str, target_rows: int = 100_000) -> Column:
+    """A block expression over a timestamp: runs of 2^k microseconds, with k
+    chosen from the data so an average block holds at most ``target_rows`` rows.
+
+    One aggregate over the timestamp column (its min, max and count) sizes the
+    blocks; the block width grows and shrinks with the data's density, so a
+    block stays bounded as volume grows over a fixed time span.
+    """
+    stats = rows.agg(
+        F.min(F.unix_micros(F.col(ts_col))).alias("lo"),
+        F.max(F.unix_micros(F.col(ts_col))).alias("hi"),
+        F.count(F.col(ts_col)).alias("n"),
+    ).first()
+    bits = 0
+    if stats["n"]:
+        span = max(int(stats["hi"]) - int(stats["lo"]), 1)
+        width = span * target_rows // max(int(stats["n"]), 1)
+        bits = max(width, 1).bit_length() - 1
+    return F.shiftright(F.unix_micros(F.col(ts_col)), bits)
+
+
 def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     """Join condition matching ``cols`` with NULL equal to NULL."""
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])

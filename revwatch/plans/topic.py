@@ -2,8 +2,8 @@
 
 Every message is decoded with the fixed six-field schema; undecodable payloads
 become all-NULL rows and are kept. Arrival order is ``(timestamp, partition,
-offset)`` and the scorer's blocks are broker minutes, so a hot account is spread
-over one task per minute at most.
+offset)`` and the scorer's blocks are runs of broker time sized so each holds
+a bounded number of messages, so a hot account is spread over many tasks.
 
 The streaming rollup on this topic runs on 30-second micro-batches. Its
 results - what it finalizes, what it drops as late and its per-batch watermark -
@@ -27,6 +27,7 @@ from revwatch.operators.lateness import (
     lateness,
     watermark_trace,
 )
+from revwatch.operators.history import time_blocks
 from revwatch.operators.rollup import windowed_rollup
 from revwatch.operators.scoring import alerts, score
 from revwatch.operators.state import state_snapshot
@@ -36,14 +37,14 @@ from revwatch.sources.tables import interval_index, interval_start, read_landing
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 TRIGGER_SECONDS = 30
-BLOCK_SECONDS = 60
 ALERT_OUTPUT = ["partition", "offset", "account_id", "transaction_id", "amount",
                 "running_mean_before", "is_anomaly", "detected_at"]
 
 
-def arrival_blocks():
-    """Broker minutes: coarse, never decreasing cuts of the arrival order."""
-    return [interval_index("timestamp", BLOCK_SECONDS)]
+def arrival_blocks(messages: DataFrame):
+    """Runs of broker time sized to the data: coarse, never decreasing cuts of
+    the arrival order holding a bounded number of messages each."""
+    return [time_blocks(messages, "timestamp")]
 
 
 def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +76,7 @@ def topic_backfill_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def _topic_scores(spark: SparkSession, folder: str) -> DataFrame:
     d = decoded_messages(spark, folder).select(
         "partition", "offset", "timestamp", "account_id", "transaction_id", "amount")
-    return score(d, ARRIVAL_ORDER, arrival_blocks())
+    return score(d, ARRIVAL_ORDER, arrival_blocks(d))
 
 
 def topic_backfill_alerts(spark: SparkSession, folder: str) -> DataFrame:

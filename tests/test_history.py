@@ -47,3 +47,18 @@ def test_idle_sessions_equal_plain_lag(spark, odd):
     assert j.count() == rows.count()
     assert j.where(F.col("idle_session") != F.col("sess")).count() == 0
     assert exp.agg(F.max("sess")).first()[0] >= 1
+
+
+@pytest.mark.parametrize("target", [1, 50, 10**9])
+def test_history_over_time_blocks_equals_plain_window(spark, odd, target):
+    from revwatch.operators.history import time_blocks
+
+    rows = spark.read.parquet(f"{odd}/txn_landing.parquet")
+    order = ["ingest_time", "ingest_seq"]
+    got = running_history(rows, ["account_id"], order, [time_blocks(rows, "ingest_time", target)])
+    exp = _plain(rows, ["account_id"], order)
+    j = got.join(exp, "ingest_seq")
+    assert j.count() == rows.count()
+    bad = j.where((F.col("prior_count") != F.col("n")) |
+                  (F.abs(F.col("prior_sum") - F.col("s")) > 1e-6 * (1 + F.abs(F.col("s")))))
+    assert bad.count() == 0
