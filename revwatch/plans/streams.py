@@ -94,7 +94,7 @@ def landing_stream_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{r.run}/rollup")
 
 
-def _append_with_batch_id(path: str):
+def append_with_batch_id(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
     return write
@@ -107,7 +107,7 @@ def landing_stream_updates(spark: SparkSession, folder: str) -> DataFrame:
     feed = f"{r.run}/updates"
     with state_partitions(spark):
         q = start_update_feed(watermarked_rollup(r.stream()), f"{r.run}/checkpoints/updates",
-                              sink=_append_with_batch_id(feed), trigger=AVAILABLE_NOW)
+                              sink=append_with_batch_id(feed), trigger=AVAILABLE_NOW)
     await_all([q])
     emitted = spark.read.parquet(feed)
     return latest_per_key(emitted, stamp_col="_batch_id").drop("_batch_id")
