@@ -13,7 +13,10 @@ Spark's micro-batch execution the rule is:
 Given rows tagged with their micro-batch number, these operators reproduce that
 rule exactly for backfills, audits and reports (which rows were lost, which
 windows never closed, how much revenue the final table is missing) without
-replaying the stream batch by batch.
+replaying the stream batch by batch. Spark's own progress metric
+``numRowsDroppedByWatermark`` cannot serve here: it counts rows after partial
+aggregation (several late rows of one group in one task count once), and it
+names no rows.
 
 The per-batch table has one row per micro-batch - its size follows the time
 span divided by the trigger interval, not the data volume. It is materialized
