@@ -83,3 +83,17 @@ def test_rollup_edge_cases(spark):
     assert out[("A", "s")]["aggregation_id"] == "A_s_20240101000000"
     import math
     assert math.isnan(out[("D", "s")]["total_amount"])
+
+
+def test_scorer_sees_rows_the_rollup_drops(spark, scratch):
+    from revwatch.streaming.scorer import stateful_scores
+
+    df = _trace_df(spark).withColumn("seq", F.monotonically_increasing_id())
+    stage_batches(df, "batch_no", f"{scratch}/src", f"{scratch}/staging")
+    stream = replay_stream(spark, f"{scratch}/src", df.schema).withWatermark("event_time", "3 minutes")
+    q = (stateful_scores(stream, ["batch_no", "seq"]).writeStream.format("parquet")
+         .option("path", f"{scratch}/scores").option("checkpointLocation", f"{scratch}/ck2")
+         .trigger(availableNow=True).start())
+    await_all([q], 300)
+    assert {r["amount"] for r in spark.read.parquet(f"{scratch}/scores").collect()} == {
+        a for *_, a in TRACE}
