@@ -12,7 +12,9 @@ overwrite. A micro-batch that is re-run after a failure reads the state of the
 batch before it and overwrites its own outputs, so alerts are written exactly
 once. State is rewritten whole every micro-batch, which suits a moderate number
 of accounts with large micro-batches; for very many accounts and small
-micro-batches the state-store scorer writes less.
+micro-batches the state-store scorer writes less. Earlier state versions are
+left in place (only the latest committed one is read); expire them with the
+storage's retention rules.
 """
 
 from __future__ import annotations
