@@ -48,3 +48,48 @@ def test_rollup_conserves_count_and_sum(spark, rows):
     timed = [x for x in rows if x[5] is not None]
     assert (r[0] or 0) == sum(1 for x in timed if x[0] is not None)
     assert abs((r[1] or 0.0) - sum(x[3] for x in timed)) < 1e-6
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["A", "B", None]),
+                          st.one_of(st.none(), st.just(float("nan")),
+                                    st.integers(-10**5, 10**5).map(lambda c: c / 100))),
+                min_size=1, max_size=40),
+       st.integers(0, 4))
+def test_running_history_equals_sequential(spark, rows, bits):
+    from revwatch.operators.history import running_history
+
+    data = [(k, a, i, i // 7) for i, (k, a) in enumerate(rows)]
+    df = spark.createDataFrame(data, "account_id string, amount double, seq long, grp long")
+    got = {r["seq"]: r for r in running_history(
+        df, ["account_id"], ["grp", "seq"], [F.col("grp"), F.shiftright("seq", bits)]).collect()}
+    state = {}
+    for k, a, i, _ in data:
+        n, s = state.get(k, (0, 0.0))
+        assert got[i]["prior_count"] == n
+        assert math.isclose(got[i]["prior_sum"], s, rel_tol=1e-9, abs_tol=1e-6)
+        if a is not None and not math.isnan(a):
+            state[k] = (n + 1, s + a)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 6), st.one_of(st.none(), st.integers(0, 40 * 60))),
+                min_size=1, max_size=40))
+def test_lateness_matches_the_rule(spark, rows):
+    from revwatch.operators.lateness import lateness
+
+    base = dt.datetime(2024, 1, 1)
+    data = [(i, b, None if s is None else base + dt.timedelta(seconds=s)) for i, (b, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, batch long, event_time timestamp")
+    dropped = {r["id"] for r in lateness(df, "batch").dropped().collect()}
+    expected = set()
+    for i, b, t in data:
+        if t is None:
+            continue
+        prior = [u for _, c, u in data if c <= b - 2 and u is not None]
+        if prior:
+            cutoff = max(prior) - dt.timedelta(minutes=3)
+            wstart = base + dt.timedelta(seconds=((t - base).seconds // 120) * 120)
+            if wstart + dt.timedelta(minutes=2) <= cutoff:
+                expected.add(i)
+    assert dropped == expected
