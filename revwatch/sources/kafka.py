@@ -11,7 +11,6 @@ at once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 TOPIC = "fin.txn.events"
 
@@ -63,8 +62,3 @@ def write_topic_stream(messages: DataFrame, bootstrap_servers: str, checkpoint:
         .option("checkpointLocation", checkpoint)
     )
     return w.trigger(**(trigger or {"processingTime": "30 seconds"})).start()
-
-
-def message_columns(df: DataFrame) -> DataFrame:
-    """Keep only what a Kafka writer accepts."""
-    return df.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
