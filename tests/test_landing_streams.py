@@ -51,3 +51,23 @@ def test_skew_safe_batch_scorer_equals_batch_alerts(spark, odd, scratch):
                                   ["load_id", "ingest_seq"], arrival_blocks, out, AVAILABLE_NOW)])
     got = read_batch_alerts(spark, f"{scratch}/scored")
     assert_frames_match(got.toPandas(), landing.spike_alerts(spark, odd).toPandas())
+
+
+def test_live_landing_folder_reader(spark, odd, scratch):
+    from revwatch.sources.tables import read_landing_stream
+    from revwatch.streaming.monitor import await_all
+    from revwatch.streaming.rollup import watermarked_rollup
+    from revwatch.sources.sinks import start_parquet_sink
+
+    rows = spark.read.parquet(f"{odd}/txn_landing.parquet")
+    rows.where("load_id < 24").write.parquet(f"{scratch}/landing")
+    stream = read_landing_stream(spark, f"{scratch}/landing", rows.schema, max_files_per_trigger=2)
+    q = start_parquet_sink(watermarked_rollup(stream), f"{scratch}/out", f"{scratch}/ck",
+                           trigger={"availableNow": True})
+    await_all([q], 300)
+    out = spark.read.parquet(f"{scratch}/out")
+    assert out.count() > 0
+    final_wm = rows.where("load_id < 24").agg(
+        F.max("event_time") - F.expr("INTERVAL 3 MINUTES")).first()[0]
+    assert out.where(F.col("window.end") > F.lit(final_wm)).count() == 0
+    assert out.count() == out.select("window", "account_id", "source_system").distinct().count()
