@@ -69,5 +69,5 @@ def test_live_landing_folder_reader(spark, odd, scratch):
     assert out.count() > 0
     final_wm = rows.where("load_id < 24").agg(
         F.max("event_time") - F.expr("INTERVAL 3 MINUTES")).first()[0]
-    assert out.where(F.col("window.end") > F.lit(final_wm)).count() == 0
+    assert out.agg(F.max("window.end")).first()[0] <= final_wm
     assert out.count() == out.select("window", "account_id", "source_system").distinct().count()
