@@ -5,9 +5,10 @@ from revwatch.session import checkpoint_root, use_utc, work_dir
 
 def test_checkpoint_root_uses_the_configured_folder(spark):
     root = checkpoint_root(spark)
-    configured = spark.conf.get("spark.checkpoint.dir")
-    assert root.rstrip("/").endswith(configured.rstrip("/").split(":")[-1].lstrip("/").split("/")[-1])
-    assert spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    # Spark registers a unique subfolder of the configured folder.
+    assert configured in root
+    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def test_work_dirs_are_unique_and_under_the_root(spark):
