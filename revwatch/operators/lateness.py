@@ -10,6 +10,13 @@ Spark's micro-batch execution the rule is:
   ``M(<= b - 2) - lateness`` - the late cutoff trails the emit watermark by one
   batch, because the filter uses the watermark the batch started with.
 
+Batch numbers are compared by value: for a stream triggered every 30 seconds
+the number is the index of the 30-second interval. An interval without data
+runs no data batch, but when the previous batch moved the watermark Spark runs
+a no-data batch in its place, which carries that watermark forward; when it did
+not move, the greatest event time is unchanged. Either way the cutoff for
+interval ``i`` is the greatest event time up to interval ``i - 2``.
+
 Given rows tagged with their micro-batch number, these operators reproduce that
 rule exactly for backfills, audits and reports (which rows were lost, which
 windows never closed, how much revenue the final table is missing) without
