@@ -133,6 +133,11 @@ def kept(r: Column) -> Column:
     return good
 
 
+def without_repetitive(docs: DataFrame) -> DataFrame:
+    """The documents that the rules keep, with their columns."""
+    return add_repetition(docs, into="_repetition").filter(F.col("_repetition")["kept"]).drop("_repetition")
+
+
 def document_repetition(docs: DataFrame) -> DataFrame:
     """Repetition figures and verdicts, one row per document."""
     r = add_repetition(docs.select("doc_id", "text")).select("doc_id", "repetition.*")
