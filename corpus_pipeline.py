@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revwatch.llm.bpe import encode_decode, with_digests
+from revwatch.llm.bpe import encode, with_digests
 from revwatch.llm.decontamination import without_contaminated
 from revwatch.llm.quality_model import fit_quality, of_good_quality
 from revwatch.llm.queries import in_fold, tokenizer_path
@@ -45,7 +45,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each remaining document, with digests to check them by."""
-    return with_digests(encode_decode(docs, tokenizer_path()))
+    path = tokenizer_path()
+    return with_digests(encode(docs, path), path)
 
 
 STAGES = [

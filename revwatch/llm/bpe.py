@@ -2,12 +2,15 @@
 
 A word-level tokenizer gives a word the same ids wherever it stands, and a
 corpus repeats its words. So texts are split into words, every distinct word is
-encoded once, and the ids are joined back by position. Ids are decoded on the
-same table, by a join with the tokenizer's list of pieces.
+encoded once, and the ids are joined back by position.
 
 Texts are handled in blocks of neighbouring documents. A block lists its
 distinct words and holds documents as numbers into that list, so only one row
-for each word and block enters the join, however often the word occurs.
+for each word and block is shuffled, however often the word occurs. Documents
+themselves are written bucketed by block and stay where they are.
+
+Ids are decoded by a join with the tokenizer's pieces. Ids count up from zero,
+so the join is by index, and the vocabulary file bounds the list's size.
 
 Cases: a null or empty text has no ids and decodes to an empty text; special
 tokens inside a text are found as the tokenizer's library does by default;
@@ -17,6 +20,7 @@ repeated rows are encoded each; an empty table gives an empty table.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -34,6 +38,7 @@ from revwatch.session import work_dir
 #: Characters of text in a block, about; a longer text is a block of its own.
 BLOCK_CHARACTERS = 16_000_000
 _PART_CHARACTERS = 1_000_000
+_DECODED_ROWS = 512
 
 
 @lru_cache(maxsize=4)
@@ -86,75 +91,80 @@ def split_words(docs: DataFrame, path: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(of_rows, f"doc_id {kind}, block long, codes array<int>, words array<string>")
 
 
-def encode_words(words: DataFrame, path: str) -> DataFrame:
-    """``ids`` of each row's ``word``."""
+def encode_words(placed: DataFrame, path: str) -> DataFrame:
+    """The ``ids`` of each ``word``, beside the block and code it came with.
+
+    All rows of a word come one after another to one task, which encodes it once.
+    """
     def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _word_encoder(path).encode_batch(batch.column(0).to_pylist(), add_special_tokens=False)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.ids for x in found], pa.list_(pa.int32()))], ["word", "ids"])
-
-    return words.select("word").mapInArrow(of_rows, "word string, ids array<int>")
-
+            words = batch.column(0).dictionary_encode()
+            found = _word_encoder(path).encode_batch(words.dictionary.to_pylist(), add_special_tokens=False)
+            ids = pa.array([x.ids for x in found], pa.list_(pa.int32())).take(words.indices)
+            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), ids], ["of_block", "code", "ids"])
 
-def vocabulary(spark: SparkSession, path: str) -> DataFrame:
-    """``id`` and ``piece`` of all tokens; the file bounds its size."""
-    with open(path, encoding="utf-8") as file:
-        settings = json.load(file)
-    pieces = {i: piece for piece, i in settings["model"]["vocab"].items()} | {x["id"]: x["content"] for x in settings["added_tokens"]}
-    return spark.createDataFrame(pa.table({"id": pa.array(list(pieces), pa.int32()), "piece": list(pieces.values())}))
+    return placed.select("word", "block", "code").repartition("word").sortWithinPartitions("word").mapInArrow(
+        of_rows, "of_block long, code int, ids array<int>")
 
 
-def decode_words(encoded: DataFrame, path: str) -> DataFrame:
-    """Add ``decoded``, the pieces of each word's ids with spaces between them."""
-    pieces = F.broadcast(vocabulary(encoded.sparkSession, path))
-    placed = encoded.select("word", "ids", F.posexplode("ids").alias("at", "id")).join(pieces, "id")
-    return placed.groupBy("word").agg(
-        F.first("ids").alias("ids"), F.array_sort(F.collect_list(F.struct("at", "piece"))).alias("parts"),
-    ).select("word", "ids", F.array_join("parts.piece", " ").alias("decoded"))
+def _one(column: pa.ChunkedArray) -> pa.Array:
+    """A column in one piece."""
+    return column.combine_chunks() if column.num_chunks != 1 else column.chunk(0)
 
 
 def _joined_back(documents: pa.Table, words: pa.Table) -> pa.Table:
-    """The ids and decoded text of a block's documents."""
-    words = words.sort_by("code").combine_chunks()
-    codes = documents["codes"].combine_chunks()
-    codes = codes.chunk(0) if isinstance(codes, pa.ChunkedArray) else codes
-    ids, decoded = (c.chunk(0) if isinstance(c, pa.ChunkedArray) and c.num_chunks else c for c in (words["ids"], words["decoded"]))
+    """The ids of a block's documents."""
+    codes = _one(documents["codes"])
     bounds = np.concatenate([[0], np.cumsum(codes.value_lengths().to_numpy())])
-    flat = codes.flatten()
-    if not len(flat):
-        empty = pa.array([[]] * len(documents), pa.list_(pa.int32()))
-        return pa.table({"doc_id": documents["doc_id"], "ids": empty, "decoded": [""] * len(documents)})
-    lengths = ids.take(flat)
-    sizes = np.concatenate([[0], np.cumsum(lengths.value_lengths().to_numpy())])
-    listed = pa.ListArray.from_arrays(pa.array(sizes[bounds].astype(np.int32)), lengths.flatten())
-    spoken = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), decoded.take(flat))
-    return pa.table({"doc_id": documents["doc_id"], "ids": listed, "decoded": pc.binary_join(spoken, " ")})
+    ids = _one(words.sort_by("code")["ids"]).take(codes.flatten())
+    sizes = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
+    return pa.table({"doc_id": documents["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(sizes[bounds].astype(np.int32)), ids.flatten())})
 
 
-def encode_decode(docs: DataFrame, path: str) -> DataFrame:
-    """``doc_id``, ``ids`` and the text ``decoded`` from them, for every row.
-
-    ``path`` is the tokenizer's file, which every executor has.
-    """
+def encode(docs: DataFrame, path: str) -> DataFrame:
+    """``doc_id`` and ``ids`` of every row. ``path`` is the tokenizer's file, which every executor has."""
     spark = docs.sparkSession
-    folder = work_dir(spark, "words")
-    split_words(docs, path).write.parquet(folder)
-    split = spark.read.parquet(folder)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"words_{uuid.uuid4().hex}"
+    split_words(docs, path).write.bucketBy(buckets, "block").option("path", work_dir(spark, "words")).saveAsTable(name)
+    split = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # its name only: the files lie in the work folder
     placed = split.filter("words IS NOT NULL").select("block", F.posexplode("words").alias("code", "word"))
-    table = decode_words(encode_words(placed.select("word").distinct(), path), path)
-    found = placed.join(table, "word").select(F.col("block").alias("of_block"), "code", "ids", "decoded")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return split.select("block", "doc_id", "codes").groupBy("block").cogroup(found.groupBy("of_block")).applyInArrow(
-        _joined_back, f"doc_id {kind}, ids array<int>, decoded string")
+    return split.select("block", "doc_id", "codes").groupBy("block").cogroup(encode_words(placed, path).groupBy("of_block")).applyInArrow(
+        _joined_back, f"doc_id {kind}, ids array<int>")
+
+
+@lru_cache(maxsize=4)
+def _pieces(path: str) -> pa.Array:
+    """The vocabulary's pieces, each at the place of its id."""
+    with open(path, encoding="utf-8") as file:
+        settings = json.load(file)
+    pieces = {i: piece for piece, i in settings["model"]["vocab"].items()} | {x["id"]: x["content"] for x in settings["added_tokens"]}
+    return pa.array([pieces.get(i) for i in range(max(pieces) + 1)])
+
+
+def decode(ids: str | Column, path: str) -> Column:
+    """The text of a list of ids: their pieces, with spaces between them."""
+    def of_lists(lists: pa.Array) -> pa.Array:
+        bounds = np.concatenate([[0], np.cumsum(pc.fill_null(lists.value_lengths(), 0).to_numpy())])
+        out = []
+        for at in range(0, len(lists), _DECODED_ROWS):
+            rows = bounds[at:at + _DECODED_ROWS + 1]
+            pieces = _pieces(path).take(lists.slice(at, _DECODED_ROWS).flatten())
+            out.append(pc.binary_join(pa.ListArray.from_arrays(pa.array((rows - rows[0]).astype(np.int32)), pieces), " "))
+        return pa.concat_arrays(out) if out else pa.array([], pa.string())
+
+    return F.arrow_udf(of_lists, "string").asNondeterministic()(ids)
 
 
-def with_digests(encoded: DataFrame) -> DataFrame:
+def with_digests(encoded: DataFrame, path: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, and digests of the ids and of the text decoded from them, then the ids."""
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
+        F.sha2(decode("ids", path), 256).alias("decoded_sha256"), "ids")
 
 
 def document_tokens(docs: DataFrame, path: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
-    return with_digests(encode_decode(docs, path)).drop("ids")
+    return with_digests(encode(docs, path), path).drop("ids")
