@@ -5,9 +5,11 @@ corpus repeats its words. So texts are split into words, every distinct word is
 encoded once, and the ids are joined back by position.
 
 Texts are handled in blocks of neighbouring documents. A block lists its
-distinct words and holds documents as numbers into that list, so only one row
-for each word and block is shuffled, however often the word occurs. Documents
-themselves are written bucketed by block and stay where they are.
+distinct words and holds documents as numbers into that list, so a word is
+shuffled once for each block, however often it occurs. Words travel in lists,
+one for each block and part of the table; parts are cut by a checksum of the
+word, so all copies of a word meet. Documents themselves are written bucketed by
+block and stay where they are.
 
 Ids are decoded by a join with the tokenizer's pieces. Ids count up from zero,
 so the join is by index, and the vocabulary file bounds the list's size.
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import json
 import uuid
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,13 +33,14 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer, pre_tokenizers
 
 from revwatch.llm.pieces import Pieces, splitter
 from revwatch.session import work_dir
 
 #: Characters of text in a block, about; a longer text is a block of its own.
-BLOCK_CHARACTERS = 16_000_000
+BLOCK_CHARACTERS = 8_000_000
 _PART_CHARACTERS = 1_000_000
 _DECODED_ROWS = 512
 
@@ -73,65 +77,107 @@ def _coded(texts: list[str], path: str) -> tuple[list[bytes], list[np.ndarray]]:
     return list(table), out
 
 
-def split_words(docs: DataFrame, path: str) -> DataFrame:
-    """Rows ``doc_id``, ``block``, ``codes``, and on each block's first row its distinct ``words``."""
+def _packed(codes: np.ndarray) -> bytes:
+    """Codes of a block, which are below 2 ** 24, as three runs of bytes: those of high bytes compress well."""
+    return codes.astype("<u4").view(np.uint8).reshape(-1, 4).T[:3].tobytes()
+
+
+def _unpacked(packed: pa.BinaryScalar) -> np.ndarray:
+    low, middle, high = np.frombuffer(packed.as_buffer(), np.uint8).reshape(3, -1).astype(np.int32)
+    return low | middle << 8 | high << 16
+
+
+def _lists(values: pa.Array, sizes: np.ndarray) -> pa.Array:
+    """Values cut into lists of the given sizes."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), values)
+
+
+def split_words(docs: DataFrame, path: str, parts: int) -> DataFrame:
+    """Blocks of documents and of their distinct words.
+
+    A document's row has ``block``, ``doc_id`` and ``codes``, its words as places
+    in the block's table. A word list's row has ``block``, ``part``, ``words`` and
+    their ``places``.
+    """
     def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             texts = pc.fill_null(batch.column(1), "").to_pylist()
             for a, b in _cut(texts, BLOCK_CHARACTERS):
                 words, codes = _coded(texts[a:b], path)
-                listed = [[w.decode() for w in words], *[None] * (b - a - 1)]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(a, b - a), pa.array([block] * (b - a)), pa.array(codes, pa.list_(pa.int32())),
-                    pa.array(listed, pa.list_(pa.string()))], ["doc_id", "block", "codes", "words"])
+                yield rows_of(block, doc_id=batch.column(0).slice(a, b - a), codes=pa.array(map(_packed, codes), pa.binary()))
+                part = np.array([zlib.crc32(w) % parts for w in words], np.int32)
+                places = np.argsort(part, kind="stable").astype(np.int32)
+                found, sizes = np.unique(part, return_counts=True)
+                listed = pa.array(words, pa.binary()).cast(pa.string()).take(pa.array(places))
+                yield rows_of(block, part=pa.array(found), words=_lists(listed, sizes), places=_lists(pa.array(places), sizes))
                 block += 1
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(of_rows, f"doc_id {kind}, block long, codes array<int>, words array<string>")
+    kinds = {"doc_id": docs.schema["doc_id"].dataType.simpleString(), "codes": "binary", "part": "int", "words": "array<string>", "places": "array<int>"}
+    types = {"doc_id": to_arrow_type(docs.schema["doc_id"].dataType), "codes": pa.binary(), "part": pa.int32(), "words": pa.list_(pa.string()), "places": pa.list_(pa.int32())}
+
+    def rows_of(block: int, **columns: pa.Array) -> pa.RecordBatch:
+        n = len(next(iter(columns.values())))
+        missing = {name: pa.nulls(n, kind) for name, kind in types.items()}
+        rows = {"block": pa.array(np.full(n, block))} | missing | columns
+        return pa.RecordBatch.from_arrays(list(rows.values()), list(rows))
+
+    return docs.select("doc_id", "text").mapInArrow(of_rows, "block long, " + ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
 
 
-def encode_words(placed: DataFrame, path: str) -> DataFrame:
-    """The ``ids`` of each ``word``, beside the block and code it came with.
+def encode_words(lists: DataFrame, path: str) -> DataFrame:
+    """The ``ids`` of listed words, end to end, with their ``sizes`` and the words' places in the block.
 
-    All rows of a word come one after another to one task, which encodes it once.
+    All lists that may share words come one after another to one task, which
+    encodes each distinct word of a batch once.
     """
     def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch.column(0).dictionary_encode()
+            words = batch.column(1).flatten().dictionary_encode()
             found = _word_encoder(path).encode_batch(words.dictionary.to_pylist(), add_special_tokens=False)
             ids = pa.array([x.ids for x in found], pa.list_(pa.int32())).take(words.indices)
-            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), ids], ["of_block", "code", "ids"])
+            lengths = ids.value_lengths().to_numpy()
+            listed = batch.column(1).value_lengths().to_numpy()
+            ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(listed)]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), batch.column(2), _lists(pa.array(lengths), listed),
+                _lists(ids.flatten(), np.diff(np.concatenate([[0], ends])))], ["of_block", "places", "sizes", "ids"])
 
-    return placed.select("word", "block", "code").repartition("word").sortWithinPartitions("word").mapInArrow(
-        of_rows, "of_block long, code int, ids array<int>")
+    return lists.repartition("part").sortWithinPartitions("part").select("block", "words", "places").mapInArrow(
+        of_rows, "of_block long, places array<int>, sizes array<int>, ids array<int>")
 
 
-def _one(column: pa.ChunkedArray) -> pa.Array:
-    """A column in one piece."""
-    return column.combine_chunks() if column.num_chunks != 1 else column.chunk(0)
+def _flat(column: pa.ChunkedArray) -> pa.Array:
+    """All values of a column of lists."""
+    return pa.concat_arrays([chunk.flatten() for chunk in column.chunks])
 
 
 def _joined_back(documents: pa.Table, words: pa.Table) -> pa.Table:
     """The ids of a block's documents."""
-    codes = _one(documents["codes"])
-    bounds = np.concatenate([[0], np.cumsum(codes.value_lengths().to_numpy())])
-    ids = _one(words.sort_by("code")["ids"]).take(codes.flatten())
+    codes = [_unpacked(x) for chunk in documents["codes"].chunks for x in chunk]
+    bounds = np.concatenate([[0], np.cumsum([len(c) for c in codes])])
+    if not bounds[-1]:
+        return pa.table({"doc_id": documents["doc_id"], "ids": pa.array([[]] * len(codes), pa.list_(pa.int32()))})
+    table = _lists(_flat(words["ids"]), _flat(words["sizes"]).to_numpy()).take(pa.array(np.argsort(_flat(words["places"]).to_numpy())))
+    ids = table.take(pa.array(np.concatenate(codes)))
     sizes = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
-    return pa.table({"doc_id": documents["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(sizes[bounds].astype(np.int32)), ids.flatten())})
+    return pa.table({"doc_id": documents["doc_id"], "ids": _lists(ids.flatten(), np.diff(sizes[bounds]))})
 
 
 def encode(docs: DataFrame, path: str) -> DataFrame:
     """``doc_id`` and ``ids`` of every row. ``path`` is the tokenizer's file, which every executor has."""
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"words_{uuid.uuid4().hex}"
-    split_words(docs, path).write.bucketBy(buckets, "block").option("path", work_dir(spark, "words")).saveAsTable(name)
+    (
+        split_words(docs, path, parts).write.bucketBy(parts, "block")
+        .option("path", work_dir(spark, "words")).option("compression", "zstd").saveAsTable(name)
+    )
     split = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # its name only: the files lie in the work folder
-    placed = split.filter("words IS NOT NULL").select("block", F.posexplode("words").alias("code", "word"))
+    documents, lists = split.filter("part IS NULL"), split.filter("part IS NOT NULL")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return split.select("block", "doc_id", "codes").groupBy("block").cogroup(encode_words(placed, path).groupBy("of_block")).applyInArrow(
+    return documents.select("block", "doc_id", "codes").groupBy("block").cogroup(encode_words(lists, path).groupBy("of_block")).applyInArrow(
         _joined_back, f"doc_id {kind}, ids array<int>")
 
 
