@@ -26,6 +26,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,8 @@ from revwatch.session import work_dir
 #: Characters of text in a block, about; a longer text is a block of its own.
 BLOCK_CHARACTERS = 8_000_000
 _PART_CHARACTERS = 1_000_000
-_DECODED_ROWS = 512
+_DECODED_ROWS, _ENCODED_WORDS = 512, 10_000
+_IDS = pa.list_(pa.int32())
 
 
 @lru_cache(maxsize=4)
@@ -77,13 +79,13 @@ def _coded(texts: list[str], path: str) -> tuple[list[bytes], list[np.ndarray]]:
     return list(table), out
 
 
-def _packed(codes: np.ndarray) -> bytes:
-    """Codes of a block, which are below 2 ** 24, as three runs of bytes: those of high bytes compress well."""
-    return codes.astype("<u4").view(np.uint8).reshape(-1, 4).T[:3].tobytes()
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2 ** 24 as three runs of bytes: those of high bytes compress well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T[:3].tobytes()
 
 
-def _unpacked(packed: pa.BinaryScalar) -> np.ndarray:
-    low, middle, high = np.frombuffer(packed.as_buffer(), np.uint8).reshape(3, -1).astype(np.int32)
+def _unpacked(packed: bytes) -> np.ndarray:
+    low, middle, high = np.frombuffer(packed, np.uint8).reshape(3, -1).astype(np.int32)
     return low | middle << 8 | high << 16
 
 
@@ -96,8 +98,8 @@ def split_words(docs: DataFrame, path: str, parts: int) -> DataFrame:
     """Blocks of documents and of their distinct words.
 
     A document's row has ``block``, ``doc_id`` and ``codes``, its words as places
-    in the block's table. A word list's row has ``block``, ``part``, ``words`` and
-    their ``places``.
+    in the block's table. A word list's row has ``block``, ``part``, the ``words``,
+    one on each line, and their ``places``. Numbers are packed.
     """
     def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -108,13 +110,14 @@ def split_words(docs: DataFrame, path: str, parts: int) -> DataFrame:
                 yield rows_of(block, doc_id=batch.column(0).slice(a, b - a), codes=pa.array(map(_packed, codes), pa.binary()))
                 part = np.array([zlib.crc32(w) % parts for w in words], np.int32)
                 places = np.argsort(part, kind="stable").astype(np.int32)
-                found, sizes = np.unique(part, return_counts=True)
-                listed = pa.array(words, pa.binary()).cast(pa.string()).take(pa.array(places))
-                yield rows_of(block, part=pa.array(found), words=_lists(listed, sizes), places=_lists(pa.array(places), sizes))
+                found, first = np.unique(part[places], return_index=True)
+                places = np.split(places, first[1:]) if len(places) else []
+                yield rows_of(block, part=pa.array(found), words=pa.array([b"\n".join([words[k] for k in own]) for own in places], pa.binary()),
+                              places=pa.array(map(_packed, places), pa.binary()))
                 block += 1
 
-    kinds = {"doc_id": docs.schema["doc_id"].dataType.simpleString(), "codes": "binary", "part": "int", "words": "array<string>", "places": "array<int>"}
-    types = {"doc_id": to_arrow_type(docs.schema["doc_id"].dataType), "codes": pa.binary(), "part": pa.int32(), "words": pa.list_(pa.string()), "places": pa.list_(pa.int32())}
+    kinds = {"doc_id": docs.schema["doc_id"].dataType.simpleString(), "codes": "binary", "part": "int", "words": "binary", "places": "binary"}
+    types = {"doc_id": to_arrow_type(docs.schema["doc_id"].dataType), "codes": pa.binary(), "part": pa.int32(), "words": pa.binary(), "places": pa.binary()}
 
     def rows_of(block: int, **columns: pa.Array) -> pa.RecordBatch:
         n = len(next(iter(columns.values())))
@@ -125,43 +128,50 @@ def split_words(docs: DataFrame, path: str, parts: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(of_rows, "block long, " + ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
 
 
+def _encoded(words: list[bytes], path: str) -> pa.Array:
+    """The ids of each word, a few words at a time."""
+    encode_some = _word_encoder(path).encode_batch
+    parts = (encode_some([w.decode() for w in words[k:k + _ENCODED_WORDS]], add_special_tokens=False)
+             for k in range(0, len(words), _ENCODED_WORDS))
+    return pa.concat_arrays([pa.array([], _IDS), *(pa.array([x.ids for x in part], _IDS) for part in parts)])
+
+
 def encode_words(lists: DataFrame, path: str) -> DataFrame:
-    """The ``ids`` of listed words, end to end, with their ``sizes`` and the words' places in the block.
+    """The ``ids`` of listed words, end to end, with their ``sizes`` and the words' places in the block, all packed.
 
     All lists that may share words come one after another to one task, which
     encodes each distinct word of a batch once.
     """
     def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch.column(1).flatten().dictionary_encode()
-            found = _word_encoder(path).encode_batch(words.dictionary.to_pylist(), add_special_tokens=False)
-            ids = pa.array([x.ids for x in found], pa.list_(pa.int32())).take(words.indices)
-            lengths = ids.value_lengths().to_numpy()
-            listed = batch.column(1).value_lengths().to_numpy()
-            ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(listed)]
+            listed = [words.split(b"\n") for words in batch.column(1).to_pylist()]
+            table = {w: k for k, w in enumerate(dict.fromkeys(chain.from_iterable(listed)))}
+            encoded, rows = _encoded(list(table), path), []
+            for words in listed:
+                ids = encoded.take(pa.array([table[w] for w in words], pa.int32()))
+                rows.append((_packed(ids.value_lengths().to_numpy()), _packed(ids.flatten().to_numpy())))
+            sizes, ids = zip(*rows, strict=True) if rows else ((), ())
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(2), _lists(pa.array(lengths), listed),
-                _lists(ids.flatten(), np.diff(np.concatenate([[0], ends])))], ["of_block", "places", "sizes", "ids"])
+                batch.column(0), batch.column(2), pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())], ["of_block", "places", "sizes", "ids"])
 
     return lists.repartition("part").sortWithinPartitions("part").select("block", "words", "places").mapInArrow(
-        of_rows, "of_block long, places array<int>, sizes array<int>, ids array<int>")
+        of_rows, "of_block long, places binary, sizes binary, ids binary")
 
 
-def _flat(column: pa.ChunkedArray) -> pa.Array:
-    """All values of a column of lists."""
-    return pa.concat_arrays([chunk.flatten() for chunk in column.chunks])
+def _numbers(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [_unpacked(packed) for packed in column.to_pylist()]
 
 
 def _joined_back(documents: pa.Table, words: pa.Table) -> pa.Table:
     """The ids of a block's documents."""
-    codes = [_unpacked(x) for chunk in documents["codes"].chunks for x in chunk]
+    codes = _numbers(documents["codes"])
     bounds = np.concatenate([[0], np.cumsum([len(c) for c in codes])])
     if not bounds[-1]:
-        return pa.table({"doc_id": documents["doc_id"], "ids": pa.array([[]] * len(codes), pa.list_(pa.int32()))})
-    table = _lists(_flat(words["ids"]), _flat(words["sizes"]).to_numpy()).take(pa.array(np.argsort(_flat(words["places"]).to_numpy())))
-    ids = table.take(pa.array(np.concatenate(codes)))
-    sizes = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
-    return pa.table({"doc_id": documents["doc_id"], "ids": _lists(ids.flatten(), np.diff(sizes[bounds]))})
+        return pa.table({"doc_id": documents["doc_id"], "ids": pa.array([[]] * len(codes), _IDS)})
+    ids, sizes, places = (np.concatenate(_numbers(words[name])) for name in ("ids", "sizes", "places"))
+    ids = _lists(pa.array(ids), sizes).take(pa.array(np.argsort(places))).take(pa.array(np.concatenate(codes)))
+    ends = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
+    return pa.table({"doc_id": documents["doc_id"], "ids": _lists(ids.flatten(), np.diff(ends[bounds]))})
 
 
 def encode(docs: DataFrame, path: str) -> DataFrame:
