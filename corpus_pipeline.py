@@ -45,8 +45,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each remaining document, with digests to check them by."""
-    path = tokenizer_path()
-    return with_digests(encode(docs, path), path)
+    return with_digests(encode(docs, tokenizer_path(), decoded=True))
 
 
 STAGES = [

@@ -136,6 +136,32 @@ def _encoded(words: list[bytes], path: str) -> pa.Array:
     return pa.concat_arrays([pa.array([], _IDS), *(pa.array([x.ids for x in part], _IDS) for part in parts)])
 
 
+@lru_cache(maxsize=4)
+def _pieces(path: str) -> pa.Array:
+    """The vocabulary's pieces, each at the place of its id."""
+    with open(path, encoding="utf-8") as file:
+        settings = json.load(file)
+    pieces = {i: piece for piece, i in settings["model"]["vocab"].items()} | {x["id"]: x["content"] for x in settings["added_tokens"]}
+    return pa.array([pieces.get(i) for i in range(max(pieces) + 1)])
+
+
+def _spoken(lists: pa.Array, path: str) -> pa.Array:
+    """The pieces of each list of ids, with spaces between them."""
+    sizes, out = pc.fill_null(lists.value_lengths(), 0).to_numpy(), [pa.array([], pa.string())]
+    for at in range(0, len(lists), _DECODED_ROWS):
+        pieces = _pieces(path).take(lists.slice(at, _DECODED_ROWS).flatten())
+        out.append(pc.binary_join(_lists(pieces, sizes[at:at + _DECODED_ROWS]), " "))
+    return pa.concat_arrays(out)
+
+
+def decode(ids: str | Column, path: str) -> Column:
+    """The text of a list of ids; a null list has an empty text."""
+    def of_lists(lists: pa.Array) -> pa.Array:
+        return _spoken(lists, path)
+
+    return F.arrow_udf(of_lists, "string").asNondeterministic()(ids)
+
+
 def encode_words(lists: DataFrame, path: str) -> DataFrame:
     """The ``ids`` of listed words, end to end, with their ``sizes`` and the words' places in the block, all packed.
 
@@ -162,20 +188,24 @@ def _numbers(column: pa.ChunkedArray) -> list[np.ndarray]:
     return [_unpacked(packed) for packed in column.to_pylist()]
 
 
-def _joined_back(documents: pa.Table, words: pa.Table) -> pa.Table:
-    """The ids of a block's documents."""
+def _joined_back(documents: pa.Table, words: pa.Table) -> pa.Array:
+    """The ids of each of a block's documents."""
     codes = _numbers(documents["codes"])
     bounds = np.concatenate([[0], np.cumsum([len(c) for c in codes])])
     if not bounds[-1]:
-        return pa.table({"doc_id": documents["doc_id"], "ids": pa.array([[]] * len(codes), _IDS)})
+        return pa.array([[]] * len(codes), _IDS)
     ids, sizes, places = (np.concatenate(_numbers(words[name])) for name in ("ids", "sizes", "places"))
     ids = _lists(pa.array(ids), sizes).take(pa.array(np.argsort(places))).take(pa.array(np.concatenate(codes)))
     ends = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
-    return pa.table({"doc_id": documents["doc_id"], "ids": _lists(ids.flatten(), np.diff(ends[bounds]))})
+    return _lists(ids.flatten(), np.diff(ends[bounds]))
+
 
+def encode(docs: DataFrame, path: str, decoded: bool = False) -> DataFrame:
+    """``doc_id`` and ``ids`` of every row. ``path`` is the tokenizer's file, which every executor has.
 
-def encode(docs: DataFrame, path: str) -> DataFrame:
-    """``doc_id`` and ``ids`` of every row. ``path`` is the tokenizer's file, which every executor has."""
+    With ``decoded``, the text decoded from the ids comes along, which spares a
+    second Python process beside each task.
+    """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"words_{uuid.uuid4().hex}"
@@ -186,41 +216,23 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     split = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # its name only: the files lie in the work folder
     documents, lists = split.filter("part IS NULL"), split.filter("part IS NOT NULL")
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return documents.select("block", "doc_id", "codes").groupBy("block").cogroup(encode_words(lists, path).groupBy("of_block")).applyInArrow(
-        _joined_back, f"doc_id {kind}, ids array<int>")
-
-
-@lru_cache(maxsize=4)
-def _pieces(path: str) -> pa.Array:
-    """The vocabulary's pieces, each at the place of its id."""
-    with open(path, encoding="utf-8") as file:
-        settings = json.load(file)
-    pieces = {i: piece for piece, i in settings["model"]["vocab"].items()} | {x["id"]: x["content"] for x in settings["added_tokens"]}
-    return pa.array([pieces.get(i) for i in range(max(pieces) + 1)])
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>" + ", decoded string" * decoded
 
+    def of_block(rows: pa.Table, words: pa.Table) -> pa.Table:
+        ids = _joined_back(rows, words)
+        return pa.table({"doc_id": rows["doc_id"], "ids": ids} | ({"decoded": _spoken(ids, path)} if decoded else {}))
 
-def decode(ids: str | Column, path: str) -> Column:
-    """The text of a list of ids: their pieces, with spaces between them."""
-    def of_lists(lists: pa.Array) -> pa.Array:
-        bounds = np.concatenate([[0], np.cumsum(pc.fill_null(lists.value_lengths(), 0).to_numpy())])
-        out = []
-        for at in range(0, len(lists), _DECODED_ROWS):
-            rows = bounds[at:at + _DECODED_ROWS + 1]
-            pieces = _pieces(path).take(lists.slice(at, _DECODED_ROWS).flatten())
-            out.append(pc.binary_join(pa.ListArray.from_arrays(pa.array((rows - rows[0]).astype(np.int32)), pieces), " "))
-        return pa.concat_arrays(out) if out else pa.array([], pa.string())
-
-    return F.arrow_udf(of_lists, "string").asNondeterministic()(ids)
+    words = encode_words(lists, path).groupBy("of_block")
+    return documents.select("block", "doc_id", "codes").groupBy("block").cogroup(words).applyInArrow(of_block, schema)
 
 
-def with_digests(encoded: DataFrame, path: str) -> DataFrame:
+def with_digests(encoded: DataFrame) -> DataFrame:
     """``doc_id``, ``n_tokens``, and digests of the ids and of the text decoded from them, then the ids."""
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", path), 256).alias("decoded_sha256"), "ids")
+        F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
 
 
 def document_tokens(docs: DataFrame, path: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
-    return with_digests(encode(docs, path), path).drop("ids")
+    return with_digests(encode(docs, path, decoded=True)).drop("ids")
