@@ -57,9 +57,9 @@ WIRE_SCHEMA = T.StructType(
 
 # ISO-8601 date-time accepted on the wire: date, 'T' or space, time, optional
 # fraction of up to six digits, optional 'Z' or +hh:mm / -hh:mm offset.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 # The same text ends with an explicit zone.
-HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # Output format of event times: microseconds, no offset (always UTC).
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -91,15 +91,20 @@ def decode_transactions(
     streaming DataFrames alike; rows are never dropped.
     """
     keep = list(keep)
-    wire = F.from_json(F.col(value_col).cast("string"), WIRE_SCHEMA)
-    return messages.select(*keep, wire.alias("_t")).select(
+    # As the only element of an array, a payload must be one JSON value to the end, and a generator
+    # parses it once, however many of its fields are filtered on later.
+    text = F.concat(F.lit("["), F.col(value_col).cast("string"), F.lit("]"))
+    wire = F.from_json(text, T.ArrayType(WIRE_SCHEMA), {"allowSingleQuotes": "false"})
+    fields = [f"_wire_{f.name}" for f in WIRE_SCHEMA.fields]
+    amount = F.col("_wire_amount")
+    return messages.select(*keep, F.inline_outer(F.when(F.size(wire) == 1, wire)).alias(*fields)).select(
         *keep,
-        F.col("_t.transaction_id").alias("transaction_id"),
-        F.col("_t.account_id").alias("account_id"),
-        F.col("_t.source_system").alias("source_system"),
-        F.col("_t.amount").alias("amount"),
-        F.col("_t.currency").alias("currency"),
-        parse_event_time(F.col("_t.event_time")).alias("event_time"),
+        F.col("_wire_transaction_id").alias("transaction_id"),
+        F.col("_wire_account_id").alias("account_id"),
+        F.col("_wire_source_system").alias("source_system"),
+        F.when(F.abs(amount) != float("inf"), amount).alias("amount"),
+        F.col("_wire_currency").alias("currency"),
+        parse_event_time(F.col("_wire_event_time")).alias("event_time"),
     )
 
 

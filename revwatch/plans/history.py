@@ -1,8 +1,7 @@
-"""Maintenance of the existing result tables: compaction in place.
+"""Maintenance of the existing result tables: compaction.
 
-The rollup and alert sinks only append. Compaction rewrites a table in place
-with one row per key; the new contents are checkpointed first so the rewrite
-never reads the files it replaces.
+The rollup and alert sinks only append. Compaction writes a new table with one
+row per key and leaves the appended one alone, so streams keep writing to it.
 """
 
 from __future__ import annotations
@@ -19,17 +18,17 @@ ALERT_COLUMNS = ["account_id", "transaction_id", "amount", "running_mean_before"
                  "detected_at"]
 
 
-def compact_rollup_table(spark: SparkSession, path: str) -> DataFrame:
+def compact_rollup_table(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Keep the latest write of every (window, account, source) in the rollup table."""
     use_utc(spark)
-    return rewrite_table(spark, path, lambda t: latest_per_key(t.select(*ROLLUP_COLUMNS)))
+    return rewrite_table(spark, path, lambda t: latest_per_key(t.select(*ROLLUP_COLUMNS)), target)
 
 
-def compact_alert_table(spark: SparkSession, path: str) -> DataFrame:
+def compact_alert_table(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Keep the first write of every alert in the alert table."""
     use_utc(spark)
-    return rewrite_table(spark, path, lambda t: first_alerts(t.select(*ALERT_COLUMNS))
-                         .select(*ALERT_COLUMNS))
+    return rewrite_table(spark, path, lambda t: first_alerts(t.select(*ALERT_COLUMNS), target)
+                         .select(*ALERT_COLUMNS), target)
 
 
 # DuckDB: the latest row per rollup key (ties: any one of them).

@@ -31,8 +31,9 @@ from revwatch.operators.lateness import (
 from revwatch.operators.rollup import windowed_rollup
 from revwatch.operators.scoring import alerts, score
 from revwatch.operators.state import state_snapshot
-from revwatch.session import use_utc
+from revwatch.session import use_utc, work_dir
 from revwatch.sources.kafka import write_topic
+from revwatch.sources.sinks import append_table
 from revwatch.sources.tables import interval_index, interval_start, read_landing, read_messages
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
@@ -92,13 +93,17 @@ def topic_account_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_transactions(spark: SparkSession, folder: str,
                          bootstrap_servers: str | None = None) -> DataFrame:
-    """Landed rows as keyed JSON messages; sent to Kafka when servers are given."""
+    """Publish landed rows as keyed JSON messages and return what was sent.
+
+    They go to Kafka when servers are given, else to a Parquet copy of the topic.
+    """
     use_utc(spark)
     rows = read_landing(spark, folder, list(TRANSACTION_FIELDS))
     messages = encode_transactions(rows)
     if bootstrap_servers:
         write_topic(messages, bootstrap_servers)
-    return messages
+        return messages
+    return append_table(messages, work_dir(spark, "topic"))
 
 
 def topic_lateness(spark: SparkSession, folder: str):

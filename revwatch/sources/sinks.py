@@ -1,4 +1,4 @@
-"""Result tables: Parquet appends, in-place rewrites and streaming sinks.
+"""Result tables: Parquet appends, rewrites and streaming sinks.
 
 Streaming sinks are Parquet folders with their own checkpoint. Spark's file
 sink records committed files in ``_spark_metadata``, so a batch re-run after a
@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from revwatch.session import checkpoint_root
+from revwatch.session import work_dir
 
 
 def append_table(df: DataFrame, path: str) -> DataFrame:
@@ -22,18 +22,18 @@ def append_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def rewrite_table(spark: SparkSession, path: str,
-                  transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Replace a Parquet table by ``transform`` of its own contents.
+def rewrite_table(spark: SparkSession, path: str, transform: Callable[[DataFrame], DataFrame],
+                  target: str | None = None) -> DataFrame:
+    """Write ``transform`` of a Parquet table to a new folder and return the new table.
 
-    The new contents are first materialized with a reliable checkpoint (in the
-    cluster's checkpoint folder), which cuts the lineage back to the files
-    about to be overwritten; only then is the table overwritten.
+    The table itself stays as it is: a stream that appends to it can go on, as
+    its log of committed files still holds, and a failure half-way loses
+    nothing. ``target`` must not exist yet; by default it is a new folder in
+    the session's shared work folder.
     """
-    checkpoint_root(spark)
-    fresh = transform(spark.read.parquet(path)).checkpoint(eager=True)
-    fresh.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    target = target or work_dir(spark, "rewritten")
+    transform(spark.read.parquet(path)).write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def start_parquet_sink(stream: DataFrame, path: str, checkpoint: str, output_mode: str = "append",

@@ -65,7 +65,12 @@ def start_monitor(
     :mod:`revwatch.streaming.batch_scorer`, for streams where one account
     carries a large share of every micro-batch. Its alerts are read with
     :func:`revwatch.streaming.batch_scorer.read_batch_alerts` on ``paths.alerts``.
+
+    ``idle_timeout_ms`` needs the state-store scorer, so it can't be combined
+    with ``split_blocks``.
     """
+    if split_blocks is not None and idle_timeout_ms is not None:
+        raise ValueError("idle_timeout_ms has no effect with split_blocks")
     queries: dict[str, StreamingQuery] = {}
     if rollup:
         queries["rollup"] = start_parquet_sink(

@@ -98,3 +98,24 @@ def test_time_text_keeps_microseconds(spark):
         F.lit("USD").alias("currency"), "event_time"))
     text = enc.select(F.col("value").cast("string")).first()[0]
     assert '"event_time":"2024-01-01T00:00:00.000005"' in text
+
+
+def test_payloads_must_be_one_json_object_to_the_end(spark):
+    """Made-up faulty payloads: none of them yields a field."""
+    faulty = ['{"transaction_id":"t1","amount":1} trailing', '{"transaction_id":"t1"}{"transaction_id":"t2"}',
+              '{"transaction_id":"t1"},{"transaction_id":"t2"}', "{'transaction_id':'t1','amount':1}"]
+    rows = spark.createDataFrame([(v.encode(),) for v in faulty], "value binary")
+    assert all(set(r) == {None} for r in decode_transactions(rows).collect())
+
+
+def test_infinite_amounts_and_line_ends_after_times_are_null(spark):
+    values = ['{"transaction_id":"t","amount":"Infinity"}', '{"transaction_id":"t","amount":Infinity}',
+              '{"transaction_id":"t","event_time":"2026-03-02T10:00:00Z\\n"}']
+    rows = decode_transactions(spark.createDataFrame([(v.encode(),) for v in values], "value binary")).collect()
+    assert [(r["transaction_id"], r["amount"], r["event_time"]) for r in rows] == [("t", None, None)] * 3
+
+
+def test_filters_on_decoded_fields_do_not_parse_again(spark):
+    rows = spark.createDataFrame([(b"{}",)], "value binary")
+    plan = decode_transactions(rows).filter("account_id IS NOT NULL AND amount > 1")._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Filter" in line and "from_json" in line for line in plan.splitlines())

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 from revwatch.operators.compaction import first_alerts, latest_per_key, upsert_latest
+from revwatch.sources.sinks import rewrite_table, start_parquet_sink
 
 T0 = dt.datetime(2026, 3, 1, 12, 0)
 
@@ -68,3 +69,14 @@ def test_latest_per_key_and_upsert(spark):
     assert merged[(at(0), "A", "s")]["total_amount"] == 25.0      # latest existing kept
     assert merged[(at(2), "A", None)]["txn_count"] == 0
     assert merged[(at(4), "C", "s")]["batch_timestamp"] == at(90)
+
+
+def test_streams_go_on_after_their_table_was_compacted(spark, scratch):
+    source, table = f"{scratch}/source", f"{scratch}/table"
+    for value in (1, 2):
+        spark.createDataFrame([(value,), (value,)], "x long").write.mode("append").parquet(source)
+        stream = spark.readStream.schema("x long").parquet(source)
+        start_parquet_sink(stream, table, f"{scratch}/log", trigger={"availableNow": True}).awaitTermination()
+        compacted = rewrite_table(spark, table, lambda t: t.distinct())
+        assert sorted(r.x for r in compacted.collect()) == list(range(1, value + 1))
+    assert sorted(r.x for r in spark.read.parquet(table).collect()) == [1, 1, 2, 2]
