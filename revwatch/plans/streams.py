@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from revwatch.functions.codec import TRANSACTION_FIELDS, decode_transactions, encode_transactions
 from revwatch.operators.compaction import latest_per_key
+from revwatch.operators.reconcile import differing_groups
+from revwatch.plans.landing import revenue_rollup
 from revwatch.session import use_utc, work_dir
 from revwatch.sources.replay import replay_stream, stage_batches
 from revwatch.sources.sinks import start_parquet_sink, start_update_feed
@@ -239,3 +241,11 @@ def versioned_fresh_start(spark: SparkSession, folder: str, version: str = "v3",
                            trigger=AVAILABLE_NOW, rollup=False)
     await_all(qs)
     return _read_alerts(spark, paths.alerts)
+
+
+def rollup_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Window groups whose finalized streaming totals differ from complete batch totals.
+
+    Lists what late rows and windows that never closed keep out of the finalized table.
+    """
+    return differing_groups(landing_stream_rollup(spark, folder), revenue_rollup(spark, folder))
