@@ -61,19 +61,17 @@ def state_partitions(spark: SparkSession, n: int | None = None):
 class Replay:
     """A source folder fed with staged batches of one table."""
 
-    def __init__(self, spark: SparkSession, run: str, table: DataFrame, batch_col: str,
-                 sort_by: list[str] | None = None):
+    def __init__(self, spark: SparkSession, run: str, table: DataFrame, batch_col: str):
         self.spark = spark
         self.run = run
         self.table = table
         self.batch_col = batch_col
-        self.sort_by = sort_by
         self.source = f"{run}/source"
         self.schema = table.schema
 
     def stage(self, where=None) -> list[int]:
         rows = self.table if where is None else self.table.where(where)
-        return stage_batches(rows, self.batch_col, self.source, f"{self.run}/staging", self.sort_by)
+        return stage_batches(rows, self.batch_col, self.source, f"{self.run}/staging")
 
     def stream(self) -> DataFrame:
         return replay_stream(self.spark, self.source, self.schema)
@@ -82,7 +80,7 @@ class Replay:
 def _landing_replay(spark: SparkSession, folder: str, name: str, columns: list[str]) -> Replay:
     use_utc(spark)
     run = work_dir(spark, name)
-    return Replay(spark, run, read_landing(spark, folder, columns), "load_id", ["ingest_seq"])
+    return Replay(spark, run, read_landing(spark, folder, columns), "load_id")
 
 
 def landing_stream_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +181,7 @@ def _topic_replay(spark: SparkSession, folder: str, name: str) -> Replay:
     run = work_dir(spark, name)
     msgs = read_messages(spark, folder, ["key", "value", "partition", "offset", "timestamp"])
     msgs = msgs.withColumn("_hour", interval_index("timestamp", TOPIC_REPLAY_SECONDS))
-    return Replay(spark, run, msgs, "_hour", TOPIC_ORDER)
+    return Replay(spark, run, msgs, "_hour")
 
 
 def _decoded(r: Replay) -> DataFrame:

@@ -1,14 +1,15 @@
 """Replay a table as a file stream, one micro-batch per batch number.
 
 Backfills and tests need a stream whose micro-batches are known: one per hourly
-load, per broker hour or per test batch. The table is laid out as one
-Parquet file per batch number in a source folder, with strictly increasing
-modification times; a file stream with ``maxFilesPerTrigger=1`` then reads
-exactly one batch per trigger, in batch order. Files can be staged in several
-steps (the first batches, then the rest) to stop and resume a query.
-
-Each batch is written by one task, so a replay suits tests and backfills of
-moderate size; a live job reads the landing folder or the topic directly
+load, per broker hour or per test batch. Every batch is laid out as the same
+number of Parquet files, so several tasks write and read it, and a file stream
+that takes that many files per trigger reads exactly one batch, in batch order.
+Batches can be staged in several steps (the first ones, then the rest) to stop
+and resume a query.
+
+File streams read files by modification time, so staged files are given rising
+ones. Storage that doesn't keep them can't replay batches in order, and staging
+fails there. A live job reads the landing folder or the topic directly
 (:func:`revwatch.sources.tables.read_landing_stream`,
 :func:`revwatch.sources.kafka.read_topic_stream`).
 """
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+FILES_PER_BATCH = 4
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -30,55 +33,64 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
+def _data_files(fs, folder) -> list:
+    return [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().endswith(".parquet")]
+
+
 def stage_batches(df: DataFrame, batch_col: str, source_dir: str, staging_dir: str,
-                  sort_by: list[str] | None = None) -> list[int]:
-    """Write ``df`` as one Parquet file per value of ``batch_col`` into ``source_dir``.
+                  files: int = FILES_PER_BATCH) -> list[int]:
+    """Write ``df`` as ``files`` Parquet files per value of ``batch_col`` into ``source_dir``.
 
-    The rows are written in one Spark job partitioned by batch (one task per
-    batch), then each file is moved into ``source_dir`` as
-    ``batch-<n>.parquet`` with a modification time after every earlier file.
-    Returns the batch numbers staged, in order.
+    One Spark job writes all rows, dealt over the files of their batch by a
+    hash of the row. The files are then moved into ``source_dir``, with empty
+    ones where a batch has too few rows, and modification times after those of
+    every earlier batch. Returns the batch numbers staged, in order.
     """
     spark = df.sparkSession
-    tag = "_replay_batch"
-    staged = df.withColumn(tag, F.col(batch_col).cast("bigint"))
-    staged = staged.repartition(tag)
-    if sort_by:
-        staged = staged.sortWithinPartitions(*sort_by)
+    tag, part = "_replay_batch", "_replay_file"
+    staged = df.withColumn(tag, F.col(batch_col).cast("bigint")).withColumn(
+        part, F.pmod(F.xxhash64(*df.columns), F.lit(files)))
     out = f"{staging_dir.rstrip('/')}/{uuid.uuid4().hex[:8]}"
-    staged.write.partitionBy(tag).parquet(out)
+    staged.repartition(tag, part).write.option("maxRecordsPerFile", 0).partitionBy(tag, part).parquet(f"{out}/rows")
+    df.limit(0).coalesce(1).write.parquet(f"{out}/empty")
 
-    fs, root, jvm = _fs(spark, out)
+    fs, root, jvm = _fs(spark, f"{out}/rows")
+    hadoop = jvm.org.apache.hadoop.fs
+    empty = _data_files(fs, hadoop.Path(f"{out}/empty"))[0]
     dest_fs, dest, _ = _fs(spark, source_dir)
     dest_fs.mkdirs(dest)
-    found = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith(f"{tag}="):
-            found.append((int(name.split("=", 1)[1]), st.getPath()))
-    found.sort()
-    stamp = max(int(time.time() * 1000), _latest_mtime(dest_fs, dest) + 1000)
-    for i, (b, folder) in enumerate(found):
-        parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().endswith(".parquet")]
-        for j, part in enumerate(sorted(parts, key=lambda p: p.getName())):
-            target = jvm.org.apache.hadoop.fs.Path(dest, f"batch-{b:012d}-{j:04d}.parquet")
-            fs.rename(part, target)
+    batches = sorted((int(s.getPath().getName().split("=", 1)[1]), s.getPath()) for s in fs.listStatus(root)
+                     if s.getPath().getName().startswith(f"{tag}="))
+    latest = _latest_mtime(dest_fs, dest)
+    stamp = max(int(time.time() * 1000), latest + 1000)
+    for i, (batch, folder) in enumerate(batches):
+        written = [f for s in fs.listStatus(folder) for f in _data_files(fs, s.getPath())]
+        times = []
+        for k in range(files):
+            target = hadoop.Path(dest, f"batch-{batch:012d}-{uuid.uuid4().hex[:8]}-{k:04d}.parquet")
+            if k < len(written):
+                fs.rename(written[k], target)
+            else:
+                hadoop.FileUtil.copy(fs, empty, dest_fs, target, False, fs.getConf())
             dest_fs.setTimes(target, stamp + 1000 * i, -1)
-    return [b for b, _ in found]
+            times.append(dest_fs.getFileStatus(target).getModificationTime())
+        if min(times) <= latest:
+            raise RuntimeError(f"{source_dir} doesn't keep modification times, so batches can't be replayed in order")
+        latest = max(times)
+    return [b for b, _ in batches]
 
 
 def _latest_mtime(fs, folder) -> int:
-    latest = 0
-    for st in fs.listStatus(folder):
-        latest = max(latest, st.getModificationTime())
-    return latest
+    return max((s.getModificationTime() for s in fs.listStatus(folder)), default=0)
 
 
-def replay_stream(spark: SparkSession, source_dir: str, schema: T.StructType) -> DataFrame:
-    """A file stream over staged batches: one file, hence one batch, per trigger."""
+def replay_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
+                  files: int = FILES_PER_BATCH) -> DataFrame:
+    """A file stream over batches staged with as many ``files``: one batch per trigger."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files)
+        .option("maxCachedFiles", 1000 * files)  # whole batches, else triggers would cut them
         .option("pathGlobFilter", "batch-*.parquet")
         .parquet(source_dir)
     )

@@ -33,8 +33,8 @@ def _run(spark, scratch, name, idle_ms, pause_s):
     src, staging = f"{scratch}/{name}-src", f"{scratch}/{name}-staging"
     first = _batch(0, "AB") + _batch(1, "AB")
     df = spark.createDataFrame(first, SCHEMA)
-    stage_batches(df, "batch_no", src, staging)
-    stream = replay_stream(spark, src, df.schema)
+    stage_batches(df, "batch_no", src, staging, files=1)
+    stream = replay_stream(spark, src, df.schema, files=1)
     q = (stateful_scores(stream, ["batch_no", "seq"], idle_timeout_ms=idle_ms)
          .writeStream.format("parquet").option("path", f"{scratch}/{name}")
          .option("checkpointLocation", f"{scratch}/{name}-ck")
@@ -44,7 +44,7 @@ def _run(spark, scratch, name, idle_ms, pause_s):
         _wait_rows(spark, out, 12)
         time.sleep(pause_s)
         # After the pause, account A sends a spike: 1000 against a history of 100s.
-        stage_batches(spark.createDataFrame(_batch(2, "A", 1000.0), SCHEMA), "batch_no", src, staging)
+        stage_batches(spark.createDataFrame(_batch(2, "A", 1000.0), SCHEMA), "batch_no", src, staging, files=1)
         _wait_rows(spark, out, 15)
     finally:
         q.stop()

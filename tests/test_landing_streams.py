@@ -40,7 +40,7 @@ def test_skew_safe_batch_scorer_equals_batch_alerts(spark, odd, scratch):
     from revwatch.streaming.monitor import await_all
 
     rows = spark.read.parquet(f"{odd}/txn_landing.parquet").select(*SCORE_INPUT)
-    r = Replay(spark, scratch, rows, "load_id", ["ingest_seq"])
+    r = Replay(spark, scratch, rows, "load_id")
     out = ["ingest_seq", "account_id", "transaction_id", "amount", "running_mean_before",
            "is_anomaly", "detected_at"]
     r.stage(F.col("load_id") < 24)
