@@ -126,6 +126,18 @@ def _sized_broadcast(small: DataFrame, limit: int) -> DataFrame:
     return F.broadcast(small) if small.count() <= limit else small
 
 
+def tag_late(rows: DataFrame, batches: DataFrame, batch_col: str, time_col: str = "event_time",
+             window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Add ``window`` and ``dropped_late`` by the late cutoff of each row's micro-batch.
+
+    ``rows`` may be a stream, as the table of micro-batches is a plain one.
+    """
+    cut = _sized_broadcast(batches.select(batch_col, "late_cutoff"), BROADCAST_BATCH_LIMIT)
+    tagged = rows.withColumn("window", window_of(F.col(time_col), window_seconds)).join(cut, batch_col, "left")
+    dropped = F.col(time_col).isNotNull() & (F.col("window.end") <= F.col("late_cutoff"))
+    return tagged.withColumn("dropped_late", F.coalesce(dropped, F.lit(False))).drop("late_cutoff")
+
+
 def lateness(
     rows: DataFrame,
     batch_col: str,
@@ -143,14 +155,8 @@ def lateness(
     batches = batch_watermarks(rows, batch_col, time_col, lateness_seconds, cutoff_lag).checkpoint()
     final = batches.agg(F.max(F.unix_micros("max_event_time"))).first()[0]
     final_wm = None if final is None else int(final) - lateness_seconds * 1_000_000
-    cut = _sized_broadcast(batches.select(batch_col, "late_cutoff"), BROADCAST_BATCH_LIMIT)
-    tagged = rows.withColumn("window", window_of(F.col(time_col), window_seconds))
-    j = tagged.join(cut, batch_col, "left")
-    dropped = F.coalesce(
-        F.col(time_col).isNotNull() & (F.col("window.end") <= F.col("late_cutoff")), F.lit(False)
-    )
     return LatenessReport(
-        rows=j.withColumn("dropped_late", dropped).drop("late_cutoff"),
+        rows=tag_late(rows, batches, batch_col, time_col, window_seconds),
         batches=batches,
         final_watermark_micros=final_wm,
         batch_col=batch_col,

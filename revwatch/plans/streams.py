@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from revwatch.functions.codec import TRANSACTION_FIELDS, decode_transactions, encode_transactions
 from revwatch.operators.compaction import latest_per_key
+from revwatch.operators.lateness import tag_late
 from revwatch.operators.reconcile import differing_groups
 from revwatch.plans.landing import revenue_rollup
+from revwatch.plans.topic import TRIGGER_SECONDS, topic_lateness
 from revwatch.session import use_utc, work_dir
 from revwatch.sources.replay import replay_stream, stage_batches
 from revwatch.sources.sinks import start_parquet_sink, start_update_feed
@@ -83,15 +85,20 @@ def _landing_replay(spark: SparkSession, folder: str, name: str, columns: list[s
     return Replay(spark, run, read_landing(spark, folder, columns), "load_id")
 
 
+def _finalized(stream: DataFrame, run: str) -> DataFrame:
+    """Run the append-mode rollup into a checkpointed table and return the table."""
+    with state_partitions(stream.sparkSession):
+        q = start_parquet_sink(watermarked_rollup(stream), f"{run}/rollup",
+                               f"{run}/checkpoints/rollup", trigger=AVAILABLE_NOW)
+    await_all([q])
+    return stream.sparkSession.read.parquet(f"{run}/rollup")
+
+
 def landing_stream_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Finalized two-minute windows appended by the watermarked landing stream."""
     r = _landing_replay(spark, folder, "landing_stream_rollup", ROLLUP_INPUT)
     r.stage()
-    with state_partitions(spark):
-        q = start_parquet_sink(watermarked_rollup(r.stream()), f"{r.run}/rollup",
-                               f"{r.run}/checkpoints/rollup", trigger=AVAILABLE_NOW)
-    await_all([q])
-    return spark.read.parquet(f"{r.run}/rollup")
+    return _finalized(r.stream(), r.run)
 
 
 def append_with_batch_id(path: str):
@@ -100,17 +107,21 @@ def append_with_batch_id(path: str):
     return write
 
 
+def _latest_updates(stream: DataFrame, run: str) -> DataFrame:
+    """Run the update-mode feed of a rollup into a table; return the last emission per group."""
+    feed = f"{run}/updates"
+    with state_partitions(stream.sparkSession):
+        q = start_update_feed(watermarked_rollup(stream), f"{run}/checkpoints/updates",
+                              sink=append_with_batch_id(feed), trigger=AVAILABLE_NOW)
+    await_all([q])
+    return latest_per_key(stream.sparkSession.read.parquet(feed), stamp_col="_batch_id").drop("_batch_id")
+
+
 def landing_stream_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The update-mode feed of the landing stream: the last emission per group."""
     r = _landing_replay(spark, folder, "landing_stream_updates", ROLLUP_INPUT)
     r.stage()
-    feed = f"{r.run}/updates"
-    with state_partitions(spark):
-        q = start_update_feed(watermarked_rollup(r.stream()), f"{r.run}/checkpoints/updates",
-                              sink=append_with_batch_id(feed), trigger=AVAILABLE_NOW)
-    await_all([q])
-    emitted = spark.read.parquet(feed)
-    return latest_per_key(emitted, stamp_col="_batch_id").drop("_batch_id")
+    return _latest_updates(r.stream(), r.run)
 
 
 def _landing_alert_query(r: Replay):
@@ -188,6 +199,33 @@ def _decoded(r: Replay) -> DataFrame:
     return decode_transactions(r.stream(), keep=["partition", "offset", "timestamp"])
 
 
+def _punctual(spark: SparkSession, folder: str, r: Replay) -> DataFrame:
+    """The replayed topic without the messages that a stream on 30-second triggers drops.
+
+    A replay in large slices moves its watermark less often than the live
+    stream, so it would let late messages in. They are taken out beforehand, by
+    the live stream's late cutoff of each 30-second interval; the replay's own
+    watermark trails that cutoff and drops nothing more.
+    """
+    cutoffs = topic_lateness(spark, folder).batches
+    txns = _decoded(r).withColumn("interval", interval_index("timestamp", TRIGGER_SECONDS))
+    return tag_late(txns, cutoffs, "interval").where(~F.col("dropped_late")).drop("window")
+
+
+def stream_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Finalized two-minute windows appended by the watermarked topic stream."""
+    r = _topic_replay(spark, folder, "stream_revenue_rollup")
+    r.stage()
+    return _finalized(_punctual(spark, folder, r), r.run)
+
+
+def stream_rollup_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The update-mode feed of the topic stream: the last emission per group."""
+    r = _topic_replay(spark, folder, "stream_rollup_updates")
+    r.stage()
+    return _latest_updates(_punctual(spark, folder, r), r.run)
+
+
 def _read_alerts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*TOPIC_ALERT_OUTPUT)
 

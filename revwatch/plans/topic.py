@@ -5,11 +5,10 @@ become all-NULL rows and are kept. Arrival order is ``(timestamp, partition,
 offset)`` and the scorer's blocks are runs of broker time sized so each holds
 a bounded number of messages, so a hot account is spread over many tasks.
 
-The streaming rollup on this topic runs on 30-second micro-batches. Its
-results - what it finalizes, what it drops as late and its per-batch watermark -
-are computed here in batch from the broker time of each message, which gives
-exactly what the stream gives without replaying thousands of micro-batches.
-The stream itself is :mod:`revwatch.streaming`.
+The streaming rollup on this topic runs on 30-second micro-batches. Reports on
+it - what it drops as late, its per-batch watermark and the revenue lost - are
+computed here in batch from the broker time of each message, without replaying
+thousands of micro-batches. The streams themselves are in :mod:`revwatch.plans.streams`.
 """
 
 from __future__ import annotations
@@ -22,9 +21,7 @@ from pyspark.sql import functions as F
 from revwatch.functions.codec import TRANSACTION_FIELDS, decode_transactions, encode_transactions
 from revwatch.operators.history import time_blocks
 from revwatch.operators.lateness import (
-    finalized_rollup,
     late_gap,
-    latest_updates,
     lateness,
     watermark_trace,
 )
@@ -131,22 +128,12 @@ def stream_watermark_trace(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """The finalized windows the streaming rollup appends over the whole topic."""
-    return finalized_rollup(topic_lateness(spark, folder))
-
-
 def stream_late_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Per window group of the topic: complete batch totals beside what the
     30-second streaming rollup finalized (NULL when it finalized nothing)."""
     return late_gap(decoded_messages(spark, folder), topic_lateness(spark, folder))
 
 
-def stream_rollup_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """The last provisional value per group of the update-mode feed."""
-    return latest_updates(topic_lateness(spark, folder))
-
-
 # DuckDB: every message decoded by the same rules (undecodable payloads give NULLs).
 _DECODED = r"""
 WITH raw AS (

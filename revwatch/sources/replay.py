@@ -65,6 +65,8 @@ def stage_batches(df: DataFrame, batch_col: str, source_dir: str, staging_dir: s
     stamp = max(int(time.time() * 1000), latest + 1000)
     for i, (batch, folder) in enumerate(batches):
         written = [f for s in fs.listStatus(folder) for f in _data_files(fs, s.getPath())]
+        if len(written) > files:
+            raise RuntimeError(f"batch {batch} was written as {len(written)} files, not {files}")
         times = []
         for k in range(files):
             target = hadoop.Path(dest, f"batch-{batch:012d}-{uuid.uuid4().hex[:8]}-{k:04d}.parquet")

@@ -16,8 +16,8 @@ CASES = [
     ("topic_backfill_alerts", T.topic_backfill_alerts, T.TOPIC_BACKFILL_ALERTS_SQL),
     ("stream_late_messages", T.stream_late_messages, T.STREAM_LATE_MESSAGES_SQL),
     ("stream_watermark_trace", T.stream_watermark_trace, T.STREAM_WATERMARK_TRACE_SQL),
-    ("stream_rollup_updates", T.stream_rollup_updates, T.STREAM_ROLLUP_UPDATES_SQL),
-    ("stream_revenue_rollup", T.stream_revenue_rollup, T.STREAM_REVENUE_ROLLUP_SQL),
+    ("stream_rollup_updates", S.stream_rollup_updates, T.STREAM_ROLLUP_UPDATES_SQL),
+    ("stream_revenue_rollup", S.stream_revenue_rollup, T.STREAM_REVENUE_ROLLUP_SQL),
     ("stream_late_gap", T.stream_late_gap, T.STREAM_LATE_GAP_SQL),
     ("versioned_fresh_start", S.versioned_fresh_start, T.VERSIONED_FRESH_START_SQL),
 ]
