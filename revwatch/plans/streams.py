@@ -7,6 +7,9 @@ the real streaming queries with ``availableNow`` triggers and checkpoints in a
 fresh folder under the session's checkpoint root, waits for them, and returns
 the result table read back through Spark.
 
+Alerts come from the scorer that splits hot accounts into blocks, so no task
+holds all of an account's rows of a micro-batch.
+
 State partitions are fixed when a query first starts; the replays use the
 cluster's default parallelism.
 """
@@ -22,15 +25,17 @@ from revwatch.functions.codec import TRANSACTION_FIELDS, decode_transactions, en
 from revwatch.operators.compaction import latest_per_key
 from revwatch.operators.lateness import tag_late
 from revwatch.operators.reconcile import differing_groups
+from revwatch.plans.landing import arrival_blocks as landing_blocks
 from revwatch.plans.landing import revenue_rollup
 from revwatch.plans.topic import TRIGGER_SECONDS, topic_lateness
+from revwatch.plans.topic import arrival_blocks as topic_blocks
 from revwatch.session import use_utc, work_dir
 from revwatch.sources.replay import replay_stream, stage_batches
 from revwatch.sources.sinks import start_parquet_sink, start_update_feed
 from revwatch.sources.tables import interval_index, read_landing, read_messages
+from revwatch.streaming.batch_scorer import read_batch_alerts, start_batch_scorer
 from revwatch.streaming.monitor import MonitorPaths, await_all, start_monitor
 from revwatch.streaming.rollup import watermarked_rollup
-from revwatch.streaming.scorer import stateful_scores, stream_alerts
 
 AVAILABLE_NOW = {"availableNow": True}
 LANDING_ORDER = ["load_id", "ingest_seq"]
@@ -125,9 +130,8 @@ def landing_stream_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _landing_alert_query(r: Replay):
-    flagged = stream_alerts(stateful_scores(r.stream(), LANDING_ORDER, carry=["ingest_seq"]))
-    return start_parquet_sink(flagged.select(*ALERT_OUTPUT), f"{r.run}/alerts",
-                              f"{r.run}/checkpoints/alerts", trigger=AVAILABLE_NOW)
+    return start_batch_scorer(r.stream(), f"{r.run}/scored", f"{r.run}/checkpoints/alerts", LANDING_ORDER,
+                              lambda _: landing_blocks(), ALERT_OUTPUT, AVAILABLE_NOW)
 
 
 def landing_stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +141,7 @@ def landing_stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
     with state_partitions(spark):
         q = _landing_alert_query(r)
     await_all([q])
-    return spark.read.parquet(f"{r.run}/alerts")
+    return read_batch_alerts(spark, f"{r.run}/scored")
 
 
 def landing_resume_alerts(spark: SparkSession, folder: str, first_loads: int = 24) -> DataFrame:
@@ -150,7 +154,7 @@ def landing_resume_alerts(spark: SparkSession, folder: str, first_loads: int = 2
     r.stage(F.col("load_id") >= first_loads)
     with state_partitions(spark):
         await_all([_landing_alert_query(r)])
-    return spark.read.parquet(f"{r.run}/alerts")
+    return read_batch_alerts(spark, f"{r.run}/scored")
 
 
 def stream_publish_transactions(spark: SparkSession, folder: str,
@@ -227,7 +231,7 @@ def stream_rollup_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*TOPIC_ALERT_OUTPUT)
+    return read_batch_alerts(spark, path).select(*TOPIC_ALERT_OUTPUT)
 
 
 def stream_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,7 +241,7 @@ def stream_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
     paths = MonitorPaths(r.run)
     with state_partitions(spark):
         qs = start_monitor(_decoded(r), paths, TOPIC_ORDER, carry=["partition", "offset"],
-                           trigger=AVAILABLE_NOW, rollup=False)
+                           trigger=AVAILABLE_NOW, rollup=False, split_blocks=topic_blocks)
     await_all(qs)
     return _read_alerts(spark, paths.alerts)
 
@@ -251,12 +255,12 @@ def monitor_restart_resume(spark: SparkSession, folder: str, stop_at: str = REST
     r.stage(cut)
     with state_partitions(spark):
         qs = start_monitor(_decoded(r), paths, TOPIC_ORDER, carry=["partition", "offset"],
-                           trigger=AVAILABLE_NOW)
+                           trigger=AVAILABLE_NOW, split_blocks=topic_blocks)
     await_all(qs)
     r.stage(~cut)
     with state_partitions(spark):
         qs = start_monitor(_decoded(r), paths, TOPIC_ORDER, carry=["partition", "offset"],
-                           trigger=AVAILABLE_NOW)
+                           trigger=AVAILABLE_NOW, split_blocks=topic_blocks)
     await_all(qs)
     return _read_alerts(spark, paths.alerts)
 
@@ -274,7 +278,7 @@ def versioned_fresh_start(spark: SparkSession, folder: str, version: str = "v3",
     paths = MonitorPaths(r.run, version)
     with state_partitions(spark):
         qs = start_monitor(_decoded(r), paths, TOPIC_ORDER, carry=["partition", "offset"],
-                           trigger=AVAILABLE_NOW, rollup=False)
+                           trigger=AVAILABLE_NOW, rollup=False, split_blocks=topic_blocks)
     await_all(qs)
     return _read_alerts(spark, paths.alerts)
 

@@ -12,25 +12,24 @@ overwrite. A micro-batch that is re-run after a failure reads the state of the
 batch before it and overwrites its own outputs, so alerts are written exactly
 once. State is rewritten whole every micro-batch, which suits a moderate number
 of accounts with large micro-batches; for very many accounts and small
-micro-batches the state-store scorer writes less. Earlier state versions are
-left in place (only the latest committed one is read); expire them with the
-storage's retention rules.
+micro-batches the state-store scorer writes less. A re-run needs the
+state of the batch before it, so the last two versions stay and a query deletes
+its own older ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from revwatch.functions.rules import FACTOR, MIN_HISTORY, usable_amount
 from revwatch.operators.history import null_safe_on
 from revwatch.operators.scoring import alerts, score
 
-STATE_COLUMNS = ("account_id", "base_count", "base_sum")
-
 
 def _latest_before(spark, root: str, batch_id: int) -> str | None:
     jvm = spark.sparkContext._jvm
@@ -48,6 +47,11 @@ def _latest_before(spark, root: str, batch_id: int) -> str | None:
     return None if best is None else f"{root}/batch={best}"
 
 
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _next_state(previous: DataFrame | None, rows: DataFrame, key: str, amount_col: str) -> DataFrame:
     use = usable_amount(F.col(amount_col))
     fresh = rows.groupBy(key).agg(
@@ -64,30 +68,44 @@ def _next_state(previous: DataFrame | None, rows: DataFrame, key: str, amount_co
     )
 
 
+def _state_schema(rows: DataFrame, key: str) -> T.StructType:
+    return T.StructType([T.StructField(key, rows.schema[key].dataType), T.StructField("base_count", T.LongType()),
+                         T.StructField("base_sum", T.DoubleType())])
+
+
 def score_batches(
     root: str,
     order_by: Sequence[str],
-    blocks: Callable[[], Sequence[Column]],
+    blocks: Callable[[DataFrame], Sequence[Column]],
     output: Sequence[str],
     key: str = "account_id",
     amount_col: str = "amount",
     min_history: int = MIN_HISTORY,
     factor: float = FACTOR,
 ):
-    """The ``foreachBatch`` function: score one micro-batch, write its alerts and state."""
+    """The ``foreachBatch`` function: score one micro-batch, write its alerts and state.
+
+    ``blocks`` gives, for a micro-batch, the cuts of its order that split hot accounts.
+    """
     state_root, alerts_root = f"{root}/state", f"{root}/alerts"
+    versions: list[str] = []
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The query's own session. Blocks bound the partitions already, and adaptive
+        # execution would run each stage of these many small plans as a job of its own.
         spark = batch.sparkSession
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
         batch = batch.persist()
         try:
             prev_path = _latest_before(spark, state_root, batch_id)
-            previous = spark.read.parquet(prev_path) if prev_path else None
-            scored = score(batch, order_by, blocks(), key, amount_col, previous, min_history, factor)
+            previous = spark.read.schema(_state_schema(batch, key)).parquet(prev_path) if prev_path else None
+            scored = score(batch, order_by, blocks(batch), key, amount_col, previous, min_history, factor)
             flagged = alerts(scored).withColumn("detected_at", F.current_timestamp())
             flagged.select(*output).write.mode("overwrite").parquet(f"{alerts_root}/batch={batch_id}")
-            _next_state(previous, batch, key, amount_col).write.mode("overwrite").parquet(
-                f"{state_root}/batch={batch_id}")
+            versions.append(f"{state_root}/batch={batch_id}")
+            _next_state(previous, batch, key, amount_col).write.mode("overwrite").parquet(versions[-1])
+            if len(versions) > 2:
+                _delete(spark, versions.pop(0))
         finally:
             batch.unpersist()
 
@@ -99,7 +117,7 @@ def start_batch_scorer(
     root: str,
     checkpoint: str,
     order_by: Sequence[str],
-    blocks: Callable[[], Sequence[Column]],
+    blocks: Callable[[DataFrame], Sequence[Column]],
     output: Sequence[str],
     trigger: dict | None = None,
     **rule,

@@ -60,7 +60,7 @@ def start_monitor(
     an update-mode rollup with its own state and checkpoint, written to a sink
     format such as ``console`` or ``memory`` or to a ``foreachBatch`` function.
 
-    ``split_blocks`` (a function returning block expressions of the order)
+    ``split_blocks`` (a function giving block expressions of the order for a micro-batch)
     switches the alert query to the skew-safe micro-batch scorer of
     :mod:`revwatch.streaming.batch_scorer`, for streams where one account
     carries a large share of every micro-batch. Its alerts are read with

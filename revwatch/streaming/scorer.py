@@ -11,7 +11,8 @@ input is cut into micro-batches, and equal the batch scorer's.
 
 Without a timeout, state never expires. With ``idle_timeout_ms`` an account
 that receives nothing for that long (processing time) is evicted, and its
-warm-up starts again. Expiring state needs batches to run even without new
+warm-up starts again. An account whose new rows arrive in the very batch that
+would evict it, as after a long stop, starts again too. Expiring state needs batches to run even without new
 data, so a query with a timeout never ends by itself: run it on a
 processing-time trigger (not ``availableNow``) and stop it when done.
 
@@ -30,7 +31,7 @@ from pyspark.sql import types as T
 
 from revwatch.functions.rules import FACTOR, MIN_HISTORY, flag_text, is_spike, prior_mean
 
-STATE_SCHEMA = "prior_count LONG, prior_sum DOUBLE"
+STATE_SCHEMA = "prior_count LONG, prior_sum DOUBLE, last_seen_ms LONG"
 
 
 def _make_scorer(order_by: Sequence[str], amount_col: str, out_cols: Sequence[str],
@@ -57,11 +58,14 @@ def _make_scorer(order_by: Sequence[str], amount_col: str, out_cols: Sequence[st
             else:
                 idx = pdf.sort_values(order_by, kind="mergesort").index.to_numpy()
             cols = {c: v[idx] for c, v in cols.items()}
-        n0, s0 = state.get if state.exists else (0, 0.0)
+        now = state.getCurrentProcessingTimeMs()
+        n0, s0, last_seen = state.get if state.exists else (0, 0.0, now)
+        if idle_timeout_ms and now - last_seen > idle_timeout_ms:
+            n0, s0 = 0, 0.0
         amount = cols[amount_col].astype("float64")
         ok = ~np.isnan(amount)
         vals = np.where(ok, amount, 0.0)
-        state.update((int(n0 + ok.sum()), float(s0 + vals.sum())))
+        state.update((int(n0 + ok.sum()), float(s0 + vals.sum()), now))
         if idle_timeout_ms:
             state.setTimeoutDuration(idle_timeout_ms)
         out = {c: cols[c] for c in out_cols}

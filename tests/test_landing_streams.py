@@ -33,24 +33,19 @@ def test_stream_publish_sends_every_row_once_across_a_restart(spark, odd):
     assert batch.select("key", *fields).exceptAll(streamed.select("key", *fields)).count() == 0
 
 
-def test_skew_safe_batch_scorer_equals_batch_alerts(spark, odd, scratch):
-    from revwatch.plans.landing import arrival_blocks
-    from revwatch.plans.streams import AVAILABLE_NOW, SCORE_INPUT, Replay
-    from revwatch.streaming.batch_scorer import read_batch_alerts, start_batch_scorer
+def test_state_store_scorer_equals_batch_alerts_across_a_restart(spark, odd, scratch):
+    from revwatch.plans.streams import ALERT_OUTPUT, AVAILABLE_NOW, LANDING_ORDER, SCORE_INPUT, Replay
+    from revwatch.sources.sinks import start_parquet_sink
     from revwatch.streaming.monitor import await_all
+    from revwatch.streaming.scorer import stateful_scores, stream_alerts
 
-    rows = spark.read.parquet(f"{odd}/txn_landing.parquet").select(*SCORE_INPUT)
-    r = Replay(spark, scratch, rows, "load_id")
-    out = ["ingest_seq", "account_id", "transaction_id", "amount", "running_mean_before",
-           "is_anomaly", "detected_at"]
-    r.stage(F.col("load_id") < 24)
-    await_all([start_batch_scorer(r.stream(), f"{scratch}/scored", f"{scratch}/ck",
-                                  ["load_id", "ingest_seq"], arrival_blocks, out, AVAILABLE_NOW)])
-    r.stage(F.col("load_id") >= 24)
-    await_all([start_batch_scorer(r.stream(), f"{scratch}/scored", f"{scratch}/ck",
-                                  ["load_id", "ingest_seq"], arrival_blocks, out, AVAILABLE_NOW)])
-    got = read_batch_alerts(spark, f"{scratch}/scored")
-    assert_frames_match(got.toPandas(), landing.spike_alerts(spark, odd).toPandas())
+    r = Replay(spark, scratch, spark.read.parquet(f"{odd}/txn_landing.parquet").select(*SCORE_INPUT), "load_id")
+    for part in (F.col("load_id") < 24, F.col("load_id") >= 24):
+        r.stage(part)
+        flagged = stream_alerts(stateful_scores(r.stream(), LANDING_ORDER, carry=["ingest_seq"]))
+        await_all([start_parquet_sink(flagged.select(*ALERT_OUTPUT), f"{scratch}/alerts", f"{scratch}/ck",
+                                      trigger=AVAILABLE_NOW)])
+    assert_frames_match(spark.read.parquet(f"{scratch}/alerts").toPandas(), landing.spike_alerts(spark, odd).toPandas())
 
 
 def test_live_landing_folder_reader(spark, odd, scratch):
