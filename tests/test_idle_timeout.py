@@ -29,22 +29,27 @@ def _wait_rows(spark, path, n, deadline_s=120):
     raise TimeoutError(f"{path} did not reach {n} rows")
 
 
-def _run(spark, scratch, name, idle_ms, pause_s):
+def _run(spark, scratch, name, idle_ms, pause_s, stop=False):
     src, staging = f"{scratch}/{name}-src", f"{scratch}/{name}-staging"
     first = _batch(0, "AB") + _batch(1, "AB")
     df = spark.createDataFrame(first, SCHEMA)
     stage_batches(df, "batch_no", src, staging, files=1)
     stream = replay_stream(spark, src, df.schema, files=1)
-    q = (stateful_scores(stream, ["batch_no", "seq"], idle_timeout_ms=idle_ms)
-         .writeStream.format("parquet").option("path", f"{scratch}/{name}")
-         .option("checkpointLocation", f"{scratch}/{name}-ck")
-         .trigger(processingTime="200 milliseconds").start())
+    sink = (stateful_scores(stream, ["batch_no", "seq"], idle_timeout_ms=idle_ms)
+            .writeStream.format("parquet").option("path", f"{scratch}/{name}")
+            .option("checkpointLocation", f"{scratch}/{name}-ck")
+            .trigger(processingTime="200 milliseconds"))
+    q = sink.start()
     out = f"{scratch}/{name}"
     try:
         _wait_rows(spark, out, 12)
+        if stop:
+            q.stop()
         time.sleep(pause_s)
         # After the pause, account A sends a spike: 1000 against a history of 100s.
         stage_batches(spark.createDataFrame(_batch(2, "A", 1000.0), SCHEMA), "batch_no", src, staging, files=1)
+        if stop:
+            q = sink.start()
         _wait_rows(spark, out, 15)
     finally:
         q.stop()
@@ -60,3 +65,8 @@ def test_idle_timeout_restarts_warm_up(spark, scratch):
     assert evicted[spike]["is_anomaly"] == "false"
     assert evicted[spike]["running_mean_before"] == 1000.0
     assert len(kept) == len(evicted) == 15
+
+
+def test_stop_longer_than_the_timeout_restarts_warm_up(spark, scratch):
+    spike = _run(spark, scratch, "stopped", 30_000, 32, stop=True)["A-2-0"]
+    assert (spike["is_anomaly"], spike["running_mean_before"]) == ("false", 1000.0)
