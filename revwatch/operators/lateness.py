@@ -40,7 +40,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revwatch.operators.history import null_safe_on
 from revwatch.operators.rollup import ROLLUP_KEYS, windowed_rollup
 from revwatch.session import checkpoint_root
 
@@ -198,17 +197,24 @@ def latest_updates(report: LatenessReport, keys: Sequence[str] = ROLLUP_KEYS) ->
     return windowed_rollup(report.kept(), keys)
 
 
-def late_gap(all_rows: DataFrame, report: LatenessReport,
-             keys: Sequence[str] = ROLLUP_KEYS) -> DataFrame:
-    """Complete batch totals next to what the streaming rollup finalized."""
-    full = windowed_rollup(all_rows, keys, with_id=False, with_stamp=False)
-    fin = finalized_rollup(report, keys, with_stamp=False)
-    on = ["window", *keys]
-    j = full.join(fin, null_safe_on(full, fin, on), "left")
-    return j.select(
-        *[full[c] for c in on],
-        full["total_amount"].alias("total_amount_all"),
-        full["txn_count"].alias("txn_count_all"),
-        fin["total_amount"].alias("total_amount_final"),
-        fin["txn_count"].alias("txn_count_final"),
+def late_gap(report: LatenessReport, keys: Sequence[str] = ROLLUP_KEYS,
+             amount_col: str = "amount", id_col: str = "transaction_id") -> DataFrame:
+    """Complete batch totals next to what the streaming rollup finalized.
+
+    One aggregate gives both: the final totals leave out late rows, and are
+    NULL where the stream wrote no such group.
+    """
+    kept = ~F.col("dropped_late")
+    closed = (F.col("_kept") > 0) & (F.col("window.end") <= report.final_watermark())
+    totals = report.rows.where(F.col("window").isNotNull()).groupBy("window", *keys).agg(
+        F.sum(amount_col).alias("total_amount_all"),
+        F.count(id_col).alias("txn_count_all"),
+        F.sum(F.when(kept, F.col(amount_col))).alias("_amount"),
+        F.count(F.when(kept, F.col(id_col))).alias("_count"),
+        F.count_if(kept).alias("_kept"),
+    )
+    return totals.select(
+        "window", *keys, "total_amount_all", "txn_count_all",
+        F.when(closed, F.col("_amount")).alias("total_amount_final"),
+        F.when(closed, F.col("_count")).alias("txn_count_final"),
     )

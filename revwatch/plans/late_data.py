@@ -48,8 +48,7 @@ def open_windows_at_end(spark: SparkSession, folder: str) -> DataFrame:
 
 def rollup_late_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Complete batch totals beside the finalized streaming totals, per group."""
-    use_utc(spark)
-    return late_gap(read_landing(spark, folder, ROLLUP_INPUT), landing_lateness(spark, folder))
+    return late_gap(landing_lateness(spark, folder))
 
 
 def landing_final_rollup(spark: SparkSession, folder: str) -> DataFrame:

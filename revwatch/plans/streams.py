@@ -187,7 +187,7 @@ def stream_publish_transactions(spark: SparkSession, folder: str,
     r.stage(F.col("load_id") >= first_loads)
     run()
     if bootstrap_servers:
-        return spark.createDataFrame([], "key binary, value binary")
+        return encode_transactions(r.table)
     return spark.read.parquet(f"{r.run}/topic")
 
 

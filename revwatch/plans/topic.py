@@ -131,7 +131,7 @@ def stream_watermark_trace(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Per window group of the topic: complete batch totals beside what the
     30-second streaming rollup finalized (NULL when it finalized nothing)."""
-    return late_gap(decoded_messages(spark, folder), topic_lateness(spark, folder))
+    return late_gap(topic_lateness(spark, folder))
 
 
 # DuckDB: every message decoded by the same rules (undecodable payloads give NULLs).

@@ -8,6 +8,7 @@ import os
 import duckdb
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 RUN_TIME_COLUMNS = ("batch_timestamp", "detected_at")
 
@@ -82,8 +83,18 @@ def _is_null(v) -> bool:
     return v is None or v is pd.NaT or v is pd.NA
 
 
+#: Stands for NaN, as pandas can't tell it from NULL.
+NAN_MARK = 1e300
+
+
 def assert_matches_sql(spark_df, sql: str, folder: str, tables: list[str], **kw):
-    assert_frames_match(spark_df.toPandas(), duck(sql, folder, tables), **kw)
+    """Compare with SQL over the tables; NULL and NaN are different results."""
+    floats = [name for name, kind in spark_df.dtypes if kind in ("double", "float")]
+    marked = spark_df.withColumns({c: F.when(F.isnan(c), NAN_MARK).otherwise(F.col(c)) for c in floats})
+    if floats:
+        replaced = ", ".join(f'CASE WHEN isnan("{c}") THEN {NAN_MARK} ELSE "{c}" END AS "{c}"' for c in floats)
+        sql = f"SELECT * REPLACE ({replaced}) FROM ({sql.strip().rstrip(';')})"
+    assert_frames_match(marked.toPandas(), duck(sql, folder, tables), **kw)
 
 
 def _is_nan(v) -> bool:
