@@ -68,3 +68,15 @@ def test_skew_safe_alerts_option(spark, scratch):
     assert got.count() == 4
     assert got.where(F.col("amount") != 9000.0).count() == 0
     assert set(got.columns) >= {"partition", "offset", "running_mean_before", "detected_at"}
+
+
+def test_restarted_monitor_finalizes_each_window_once(spark, scratch):
+    msgs, src, paths = _topic(spark), f"{scratch}/restart-src", MonitorPaths(f"{scratch}/restarted")
+    for part in (F.col("slice") < 2, F.col("slice") >= 2):
+        stage_batches(msgs.where(part), "slice", src, f"{scratch}/staging")
+        txns = decode_transactions(replay_stream(spark, src, msgs.schema), keep=["partition", "offset", "timestamp"])
+        await_all(start_monitor(txns, paths, ORDER, trigger={"availableNow": True}, alerts=False), 300)
+    rollup = spark.read.parquet(paths.rollup)
+    # Events end 19:40 past midnight: with 3 minutes of lateness, the windows up to minute 16 are final.
+    assert sorted((r.account_id, r.window.start.minute, r.txn_count) for r in rollup.collect()) == [
+        (account, minute, 3) for account in ("A0", "A1") for minute in range(0, 16, 2)]
