@@ -40,6 +40,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revwatch.functions.rules import usable_amount
 from revwatch.operators.rollup import ROLLUP_KEYS, windowed_rollup
 from revwatch.session import checkpoint_root
 
@@ -218,3 +219,33 @@ def late_gap(report: LatenessReport, keys: Sequence[str] = ROLLUP_KEYS,
         F.when(closed, F.col("_amount")).alias("total_amount_final"),
         F.when(closed, F.col("_count")).alias("txn_count_final"),
     )
+
+
+def delay_study(rows: DataFrame, batch_col: str, delays: Sequence[int], keys: Sequence[str] = ROLLUP_KEYS,
+                time_col: str = "event_time", amount_col: str = "amount") -> DataFrame:
+    """What a streaming rollup would drop as late under each watermark delay, in minutes.
+
+    One pass serves all delays: how far a row's window end lies behind the
+    greatest event time its micro-batch is judged by says which of them would drop it.
+    There is a row for every delay, also where nothing is dropped. Dropped
+    amounts leave out NULL and NaN.
+    """
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    latest = batch_watermarks(rows, batch_col, time_col, lateness_seconds=0).select(
+        batch_col, F.col("late_cutoff").alias("_latest")).checkpoint()
+    timed = rows.where(F.col(time_col).isNotNull()).withColumn("window", window_of(F.col(time_col)))
+    behind = F.unix_micros("_latest") - F.unix_micros("window.end")
+    choices = F.array(*[F.lit(int(d)) for d in delays])
+    late = timed.join(_sized_broadcast(latest, BROADCAST_BATCH_LIMIT), batch_col).withColumn(
+        "delay_minutes", F.explode(F.filter(choices, lambda d: behind >= d.cast("long") * 60_000_000)))
+    amount = F.col(amount_col)
+    totals = (
+        late.groupBy("delay_minutes", "window", *keys)
+        .agg(F.count("*").alias("n"), F.sum(F.when(usable_amount(amount), amount)).alias("total"))
+        .groupBy("delay_minutes")
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.count("*").alias("groups"))
+    )
+    return spark.range(1).select(F.explode(choices).alias("delay_minutes")).join(totals, "delay_minutes", "left").select(
+        "delay_minutes", F.coalesce("n", F.lit(0)).alias("dropped_messages"),
+        F.coalesce("total", F.lit(0.0)).alias("dropped_amount"), F.coalesce("groups", F.lit(0)).alias("affected_groups"))

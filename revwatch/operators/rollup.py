@@ -56,6 +56,21 @@ def windowed_rollup(
     return out
 
 
+def flagged_rollup(scored: DataFrame, keys: Sequence[str] = ROLLUP_KEYS, size: str = WINDOW_SIZE) -> DataFrame:
+    """Window groups that hold flagged rows, with the flagged part of each total beside the whole.
+
+    ``scored`` has the flag ``is_anomaly`` as text. ``flagged_count`` counts
+    rows, also those without a transaction id, which ``txn_count`` leaves out.
+    """
+    flagged = F.col("is_anomaly") == "true"
+    return scored.groupBy(F.window("event_time", size).alias("window"), *keys).agg(
+        F.sum("amount").alias("total_amount"),
+        F.count("transaction_id").alias("txn_count"),
+        F.sum(F.when(flagged, F.col("amount"))).alias("flagged_amount"),
+        F.count_if(flagged).alias("flagged_count"),
+    ).where("flagged_count > 0")
+
+
 def flat_window(rollup: DataFrame) -> DataFrame:
     """Replace the ``window`` struct by its ``window_start`` column."""
     cols = [F.col("window.start").alias("window_start") if c == "window" else F.col(c)

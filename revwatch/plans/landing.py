@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.operators.compaction import upsert_latest
-from revwatch.operators.rollup import windowed_rollup
+from revwatch.operators.rollup import flagged_rollup, windowed_rollup
 from revwatch.operators.scoring import (
     alerts,
     saved_state_base,
     score,
     score_with_idle_reset,
 )
-from revwatch.operators.state import merge_state, state_snapshot
+from revwatch.operators.state import merge_state, state_after_each, state_snapshot
 from revwatch.session import use_utc, work_dir
 from revwatch.sources.sinks import append_table
 from revwatch.sources.tables import read_landing, read_table
@@ -35,9 +35,11 @@ def arrival_blocks():
     return [F.col("load_id"), F.shiftright(F.col("ingest_seq"), BLOCK_BITS)]
 
 
-def _scores(spark: SparkSession, folder: str, base: DataFrame | None = None) -> DataFrame:
+def _scores(spark: SparkSession, folder: str, base: DataFrame | None = None, after_load: int | None = None) -> DataFrame:
     use_utc(spark)
     rows = read_landing(spark, folder, ["ingest_seq", "account_id", "transaction_id", "amount", "load_id"])
+    if after_load is not None:
+        rows = rows.where(F.col("load_id") > after_load)
     out = score(rows, ARRIVAL_ORDER, arrival_blocks(), base=base)
     return out.withColumn("detected_at", F.current_timestamp()).select(*SCORE_OUTPUT)
 
@@ -102,6 +104,29 @@ def account_state_merge(spark: SparkSession, folder: str) -> DataFrame:
     return append_table(merge_state(state, rows), work_dir(spark, "account_state"))
 
 
+def account_state_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-account state after each load, written as a table with one version per load."""
+    rows = read_landing(spark, folder, ["load_id", "account_id", "amount"])
+    states = state_after_each(rows, "load_id")
+    path = work_dir(spark, "account_states")
+    states.hint("rebalance", "load_id").write.partitionBy("load_id").parquet(path)
+    return spark.read.schema(states.schema).parquet(path).select(*states.columns)
+
+
+def scores_after_load(spark: SparkSession, folder: str, states: DataFrame, load_id: int) -> DataFrame:
+    """Scores of the loads after ``load_id``, from the version of ``states`` saved after it."""
+    saved = states.where(F.col("load_id") == load_id)
+    return _scores(spark, folder, saved_state_base(saved), load_id)
+
+
+def revenue_under_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-minute revenue windows that contain spike alerts, with the flagged part of each total."""
+    use_utc(spark)
+    rows = read_landing(spark, folder, ["ingest_seq", "load_id", "transaction_id", "account_id", "source_system",
+                                        "amount", "event_time"])
+    return flagged_rollup(score(rows, ARRIVAL_ORDER, arrival_blocks()))
+
+
 def idle_reset_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores where 30 idle minutes of ingest time reset an account's history."""
     use_utc(spark)
@@ -253,3 +278,20 @@ old AS (
 )
 SELECT * FROM old UNION ALL SELECT * FROM fresh
 """
+
+ACCOUNT_STATE_CHECKPOINT_SQL = """
+SELECT l.load_id, t.account_id, count(*)::DOUBLE AS running_count, avg(t.amount) AS running_mean
+FROM (SELECT DISTINCT load_id FROM txn_landing) l JOIN txn_landing t ON t.load_id <= l.load_id
+WHERE t.amount IS NOT NULL AND NOT isnan(t.amount)
+GROUP BY ALL
+"""
+
+REVENUE_UNDER_REVIEW_SQL = f"""
+WITH flagged AS ({SPIKE_ALERTS_SQL})
+SELECT {_WINDOW_2M} AS window, t.account_id, t.source_system,
+       sum(t.amount) AS total_amount, count(t.transaction_id) AS txn_count,
+       sum(f.amount) AS flagged_amount, count(f.ingest_seq) AS flagged_count
+FROM txn_landing t LEFT JOIN flagged f USING (ingest_seq)
+WHERE t.event_time IS NOT NULL
+GROUP BY ALL HAVING count(f.ingest_seq) > 0
+"""

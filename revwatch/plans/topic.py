@@ -13,14 +13,14 @@ thousands of micro-batches. The streams themselves are in :mod:`revwatch.plans.s
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.codec import TRANSACTION_FIELDS, decode_transactions, encode_transactions
 from revwatch.operators.history import time_blocks
+from revwatch.operators.landing import dead_letters, decoded_nothing, landed_transactions
 from revwatch.operators.lateness import (
+    delay_study,
     late_gap,
     lateness,
     watermark_trace,
@@ -35,6 +35,8 @@ from revwatch.sources.tables import interval_index, interval_start, read_landing
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 TRIGGER_SECONDS = 30
+#: Watermark delays to compare, in minutes.
+STUDIED_DELAYS = (1, 3, 5, 8, 10, 30, 60)
 ALERT_OUTPUT = ["partition", "offset", "account_id", "transaction_id", "amount",
                 "running_mean_before", "is_anomaly", "detected_at"]
 
@@ -61,11 +63,22 @@ def undecodable_messages(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     msgs = read_messages(spark, folder, ["value", "partition", "offset", "timestamp"])
     d = decode_transactions(msgs, keep=["partition", "offset", "timestamp", "value"])
-    empty = reduce(lambda a, b: a & b, [F.col(c).isNull() for c in TRANSACTION_FIELDS])
-    return d.where(empty).select("partition", "offset", "timestamp",
+    return d.where(decoded_nothing()).select("partition", "offset", "timestamp",
                                  F.col("value").cast("string").alias("payload"))
 
 
+def land_topic_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic as a typed table without re-sent messages.
+
+    Messages that yield no field go to a dead-letter table beside it, payload included.
+    """
+    use_utc(spark)
+    msgs = read_messages(spark, folder, ["value", "partition", "offset", "timestamp"])
+    run = work_dir(spark, "landed_topic")
+    append_table(dead_letters(msgs), f"{run}/dead_letters")
+    return append_table(landed_transactions(msgs), f"{run}/transactions")
+
+
 def topic_backfill_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Two-minute revenue windows over every message, no late cutoff."""
     return windowed_rollup(decoded_messages(spark, folder))
@@ -103,11 +116,18 @@ def publish_transactions(spark: SparkSession, folder: str,
     return append_table(messages, work_dir(spark, "topic"))
 
 
+def _by_trigger(spark: SparkSession, folder: str) -> DataFrame:
+    return decoded_messages(spark, folder).withColumn("interval", interval_index("timestamp", TRIGGER_SECONDS))
+
+
 def topic_lateness(spark: SparkSession, folder: str):
     """Decoded messages tagged with their 30-second micro-batch and late fate."""
-    d = decoded_messages(spark, folder).withColumn(
-        "interval", interval_index("timestamp", TRIGGER_SECONDS))
-    return lateness(d, "interval")
+    return lateness(_by_trigger(spark, folder), "interval")
+
+
+def watermark_delay_study(spark: SparkSession, folder: str) -> DataFrame:
+    """What the 30-second streaming rollup would drop as late under several watermark delays."""
+    return delay_study(_by_trigger(spark, folder), "interval", STUDIED_DELAYS)
 
 
 def stream_late_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,3 +288,22 @@ FROM allr a LEFT JOIN finr f
   ON a.window = f.window AND a.account_id IS NOT DISTINCT FROM f.account_id
  AND a.source_system IS NOT DISTINCT FROM f.source_system
 """
+
+WATERMARK_DELAY_STUDY_SQL = _TAGGED + """
+, seen AS (
+  SELECT t.*, c.cutoff + INTERVAL 3 MINUTE AS latest FROM t JOIN c USING (iv) WHERE t.event_time IS NOT NULL
+), delays AS (SELECT unnest([1, 3, 5, 8, 10, 30, 60]) AS d)
+SELECT d::INT AS delay_minutes, count(wend) AS dropped_messages,
+       coalesce(sum(amount) FILTER (WHERE NOT isnan(amount)), 0) AS dropped_amount,
+       count(DISTINCT {'w': wstart, 'a': account_id, 's': source_system}) FILTER (WHERE wend IS NOT NULL)
+         AS affected_groups
+FROM delays LEFT JOIN seen ON wend <= latest - to_minutes(d)
+GROUP BY d
+"""
+
+LAND_TOPIC_TRANSACTIONS_SQL = _DECODED + f"""
+SELECT "partition", "offset", "timestamp", {_FIELDS} FROM decoded
+WHERE NOT (transaction_id IS NULL AND account_id IS NULL AND source_system IS NULL
+           AND amount IS NULL AND currency IS NULL AND event_time IS NULL)
+QUALIFY row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") = 1
+"""

@@ -19,6 +19,8 @@ CASES = [
     ("stream_rollup_updates", S.stream_rollup_updates, T.STREAM_ROLLUP_UPDATES_SQL),
     ("stream_revenue_rollup", S.stream_revenue_rollup, T.STREAM_REVENUE_ROLLUP_SQL),
     ("stream_late_gap", T.stream_late_gap, T.STREAM_LATE_GAP_SQL),
+    ("watermark_delay_study", T.watermark_delay_study, T.WATERMARK_DELAY_STUDY_SQL),
+    ("land_topic_transactions", T.land_topic_transactions, T.LAND_TOPIC_TRANSACTIONS_SQL),
     ("versioned_fresh_start", S.versioned_fresh_start, T.VERSIONED_FRESH_START_SQL),
 ]
 
