@@ -31,7 +31,7 @@ from revwatch.llm.words import SPACED, Block, blocks, hashes
 
 WORD_IDS = 1 << 14
 BUCKETS = 16
-FACTORS, EPOCHS, BATCH, RATE, DECAY = 8, 8, 256, 0.02, 1e-4
+FACTORS, EPOCHS, STEPS, BATCH, RATE, DECAY = 8, 8, 100, 256, 0.02, 1e-4
 THRESHOLD = 0.3
 
 _BYTES = np.arange(256)
@@ -106,19 +106,26 @@ def _values(owner: np.ndarray, n: int) -> np.ndarray:
 
 
 def fit(features: list[np.ndarray], labels: np.ndarray) -> FactorisationMachine:
-    """Fit by Adam on the log loss, in batches drawn in a seeded order."""
+    """Fit by Adam on the log loss, in batches drawn in a seeded order.
+
+    Both labels weigh the same in total, so the rarer one is not drowned out,
+    and a small sample is gone through more often, so it gets ``STEPS`` steps too.
+    """
     rng = np.random.Generator(np.random.PCG64(11))
+    good = labels.mean() if len(labels) else 0
+    weights = np.where(labels > 0.5, 0.5 / max(good, 1e-9), 0.5 / max(1 - good, 1e-9)) if 0 < good < 1 else np.ones(len(labels))
     model = FactorisationMachine(0.0, np.zeros(FEATURES), rng.normal(0, 0.05, (FEATURES, FACTORS)))
     moments = [np.zeros((FEATURES, FACTORS + 1)) for _ in range(2)]
     step = 0
-    for _ in range(EPOCHS if len(labels) else 0):
+    for _ in range(max(EPOCHS, -(-STEPS // -(-len(labels) // BATCH))) if len(labels) else 0):
         order = rng.permutation(len(labels))
         for at in range(0, len(order), BATCH):
             batch, step = order[at:at + BATCH], step + 1
             owner = np.repeat(np.arange(len(batch)), [len(features[i]) for i in batch])
             ids = np.concatenate([features[i] for i in batch])
             margin, total, value = model._sums(owner, ids, len(batch))
-            error = (1 / (1 + np.exp(-margin)) - labels[batch])[owner] * value
+            wrong = (1 / (1 + np.exp(-margin)) - labels[batch]) * weights[batch]
+            error = wrong[owner] * value
             slope = np.empty((len(ids), FACTORS + 1))
             slope[:, 0] = error
             slope[:, 1:] = error[:, None] * (total[owner] - model.factors[ids] * value[:, None])
@@ -129,7 +136,7 @@ def fit(features: list[np.ndarray], labels: np.ndarray) -> FactorisationMachine:
             change = RATE * moments[0] / (1 - 0.9 ** step) / (np.sqrt(moments[1] / (1 - 0.99 ** step)) + 1e-8)
             model.weights -= change[:, 0]
             model.factors -= change[:, 1:]
-            model.bias -= RATE * float((1 / (1 + np.exp(-margin)) - labels[batch]).mean())
+            model.bias -= RATE * float(wrong.mean())
     return model
 
 
