@@ -156,70 +156,65 @@ def running_history(
     )
 
 
-def idle_sessions(
+def idle_history(
     rows: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str],
     blocks: Sequence[Column],
     time_col: str,
     gap_seconds: int,
+    amount_col: str = "amount",
 ) -> DataFrame:
-    """Add ``idle_session`` (bigint): how many idle gaps the key has seen so far.
+    """As :func:`running_history`, but a key forgets its history after each idle gap.
 
     A gap opens when more than ``gap_seconds`` of ``time_col`` separate a row
-    from the key's previous row in ``order_by``. Rows of one key with the same
-    ``idle_session`` share a history; a new session empties it. Computed in
-    the same two levels as :func:`running_history`: the rows are shuffled once
-    by (key, block); per-block summaries (last time, gap count) are small and
-    joined back on the columns the rows are already partitioned by.
+    from the key's previous row in ``order_by``. Gaps cut a block into parts,
+    and only its first part can continue history from earlier blocks. So one
+    small row per block - its outer times and the history of its last part -
+    is enough to work out what each block starts with, and the rows are only
+    ever partitioned by (key, block).
     """
-    keys = list(keys)
-    kcols = _encoded_keys(rows, keys, "_k")
-    knames = [n for n, _ in kcols]
-    bcols = _encoded_blocks(blocks, "_sblk")
-    bnames = [n for n, _ in bcols]
+    kcols, bcols = _encoded_keys(rows, keys, "_k"), _encoded_blocks(blocks, "_blk")
+    knames, bnames = [n for n, _ in kcols], [n for n, _ in bcols]
     group = knames + bnames
-    x = rows.select("*", *[c.alias(n) for n, c in kcols], *[c.alias(n) for n, c in bcols])
-
-    order_struct = F.struct(*[F.col(c) for c in order_by])
-    last_in_block = x.groupBy(*group).agg(F.max_by(F.col(time_col), order_struct).alias("_last"))
-    prev_block = last_in_block.select(
-        *group,
-        F.lag("_last").over(Window.partitionBy(*knames).orderBy(*bnames)).alias("_prev_last"),
-    )
+    use = usable_amount(F.col(amount_col))
 
-    w = Window.partitionBy(*group).orderBy(*order_by)
-    with_prev = x.select(
-        "*",
-        F.row_number().over(w).alias("_rn"),
-        F.lag(time_col).over(w).alias("_prev_in"),
+    def idle(since: Column, until: Column) -> Column:
+        return F.coalesce(F.unix_micros(until) - F.unix_micros(since) > gap_seconds * 1_000_000, F.lit(False))
+
+    in_block = Window.partitionBy(*group).orderBy(*order_by)
+    parts = rows.select(
+        "*", *[c.alias(n) for n, c in [*kcols, *bcols]],
+        F.when(use, F.lit(1)).otherwise(F.lit(0)).alias("_uc"), F.when(use, F.col(amount_col)).alias("_ua"),
+    ).withColumn("_gap", idle(F.lag(time_col).over(in_block), F.col(time_col)).cast("int")).withColumn(
+        "_part", F.sum("_gap").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+    before = Window.partitionBy(*group, "_part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    scored = parts.select(
+        "*", F.coalesce(F.sum("_uc").over(before), F.lit(0)).alias("_wc"),
+        F.coalesce(F.sum("_ua").over(before), F.lit(0.0)).alias("_ws"))
+
+    place = F.struct(*order_by)
+    per_block = (
+        parts.groupBy(*group, "_part")
+        .agg(F.sum("_uc").alias("n"), F.sum("_ua").alias("s"),
+             F.min_by(time_col, place).alias("first"), F.max_by(time_col, place).alias("last"))
+        .groupBy(*group)
+        .agg(F.max_by("n", "_part").alias("n"), F.max_by("s", "_part").alias("s"), F.min_by("first", "_part").alias("first"),
+             F.max_by("last", "_part").alias("last"), (F.max("_part") > 0).alias("cut"))
     )
-    j = with_prev.join(prev_block, group, "inner")
-    prev_time = F.when(F.col("_rn") == 1, F.col("_prev_last")).otherwise(F.col("_prev_in"))
-    gap = F.coalesce(
-        (F.unix_micros(F.col(time_col)) - F.unix_micros(prev_time)) > F.lit(gap_seconds * 1_000_000),
-        F.lit(False),
-    )
-    flagged = j.select(*[F.col(c) for c in x.columns], gap.cast("int").alias("_gap"))
-
-    gaps_per_block = flagged.groupBy(*group).agg(F.sum("_gap").alias("_g"))
-    gap_offsets = gaps_per_block.select(
+    along = Window.partitionBy(*knames).orderBy(*bnames)
+    chained = per_block.withColumn("fresh", idle(F.lag("last").over(along), F.col("first"))).withColumn(
+        "run", F.sum((F.col("fresh") | F.col("cut")).cast("int")).over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    in_run = Window.partitionBy(*knames, "run").orderBy(*bnames).rowsBetween(Window.unboundedPreceding, 0)
+    left = chained.withColumn("n", F.sum("n").over(in_run)).withColumn("s", F.sum("s").over(in_run))
+    offsets = left.select(
         *group,
-        F.coalesce(
-            F.sum("_g").over(
-                Window.partitionBy(*knames).orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_go"),
+        F.when(~F.col("fresh"), F.lag("n").over(along)).alias("_pc"),
+        F.when(~F.col("fresh"), F.lag("s").over(along)).alias("_ps"),
     )
-    within = flagged.select(
-        "*",
-        F.sum("_gap").over(
-            Window.partitionBy(*group).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-        ).alias("_gw"),
-    )
-    out = within.join(gap_offsets, group, "inner")
-    return out.select(
-        *[F.col(c) for c in rows.columns],
-        (F.col("_go") + F.col("_gw")).cast("bigint").alias("idle_session"),
+    goes_on = F.col("_part") == 0
+    return scored.join(offsets, group).select(
+        *rows.columns,
+        (F.col("_wc") + F.coalesce(F.when(goes_on, F.col("_pc")), F.lit(0))).cast("bigint").alias("prior_count"),
+        (F.col("_ws") + F.coalesce(F.when(goes_on, F.col("_ps")), F.lit(0.0))).alias("prior_sum"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revwatch.functions.rules import FACTOR, MIN_HISTORY, flag_text, is_spike, prior_mean
-from revwatch.operators.history import idle_sessions, running_history
+from revwatch.operators.history import idle_history, running_history
 
 SCORE_COLUMNS = ("account_id", "transaction_id", "amount", "running_mean_before", "is_anomaly")
 
@@ -28,18 +28,18 @@ def score(
     base: DataFrame | None = None,
     min_history: int = MIN_HISTORY,
     factor: float = FACTOR,
-    extra_keys: Sequence[str] = (),
 ) -> DataFrame:
     """All input columns plus ``running_mean_before`` and ``is_anomaly``.
 
     ``order_by`` fixes which rows are earlier; ``blocks`` are coarse, never
     decreasing expressions of that order used to split hot accounts (see
     :mod:`revwatch.operators.history`). ``base`` seeds accounts with saved
-    state (``base_count``, ``base_sum``). ``extra_keys`` narrow the history
-    further, e.g. to an idle session.
+    state (``base_count``, ``base_sum``).
     """
-    keys = [key, *extra_keys]
-    h = running_history(transactions, keys, order_by, blocks, amount_col, base)
+    return _judged(running_history(transactions, [key], order_by, blocks, amount_col, base), amount_col, min_history, factor)
+
+
+def _judged(h: DataFrame, amount_col: str, min_history: int, factor: float) -> DataFrame:
     m = prior_mean(F.col("prior_count"), F.col("prior_sum"), F.col(amount_col))
     flagged = is_spike(F.col(amount_col), F.col("prior_count"), F.col("running_mean_before"),
                        min_history, factor)
@@ -63,10 +63,8 @@ def score_with_idle_reset(
 ) -> DataFrame:
     """As :func:`score`, but an account idle for more than ``idle_seconds`` of
     ``time_col`` forgets its history before its next row (warm-up restarts)."""
-    sessions = idle_sessions(transactions, [key], order_by, blocks, time_col, idle_seconds)
-    out = score(sessions, order_by, blocks, key, amount_col, None, min_history, factor,
-                extra_keys=["idle_session"])
-    return out.drop("idle_session")
+    h = idle_history(transactions, [key], order_by, blocks, time_col, idle_seconds, amount_col)
+    return _judged(h, amount_col, min_history, factor)
 
 
 def alerts(scored: DataFrame) -> DataFrame:

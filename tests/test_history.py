@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from revwatch.functions.rules import usable_amount
-from revwatch.operators.history import idle_sessions, running_history
+from revwatch.operators.history import idle_history, running_history
 
 
 def _plain(df, keys, order_by):
@@ -32,21 +32,23 @@ def test_history_equals_plain_window(spark, odd, bits):
     assert bad.count() == 0
 
 
-def test_idle_sessions_equal_plain_lag(spark, odd):
+@pytest.mark.parametrize("bits", [0, 2, 20])
+def test_idle_history_equals_plain_windows_over_sessions(spark, odd, bits):
     rows = spark.read.parquet(f"{odd}/txn_landing.parquet")
     order = ["load_id", "ingest_seq"]
-    got = idle_sessions(rows, ["account_id"], order,
-                        [F.col("load_id"), F.shiftright("ingest_seq", 2)], "ingest_time", 1800)
+    got = idle_history(rows, ["account_id"], order,
+                       [F.col("load_id"), F.shiftright("ingest_seq", bits)], "ingest_time", 1800)
     w = Window.partitionBy("account_id").orderBy(*order)
     gap = F.coalesce(
         (F.unix_micros("ingest_time") - F.unix_micros(F.lag("ingest_time").over(w))) > 1800 * 10**6,
         F.lit(False)).cast("int")
-    exp = rows.withColumn("g", gap).withColumn(
-        "sess", F.sum("g").over(w.rowsBetween(Window.unboundedPreceding, 0))).select("ingest_seq", "sess")
-    j = got.join(exp, "ingest_seq")
+    sessions = rows.withColumn("g", gap).withColumn("sess", F.sum("g").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    assert sessions.agg(F.max("sess")).first()[0] >= 1
+    j = got.join(_plain(sessions, ["account_id", "sess"], order), "ingest_seq")
     assert j.count() == rows.count()
-    assert j.where(F.col("idle_session") != F.col("sess")).count() == 0
-    assert exp.agg(F.max("sess")).first()[0] >= 1
+    bad = j.where((F.col("prior_count") != F.col("n")) |
+                  (F.abs(F.col("prior_sum") - F.col("s")) > 1e-6 * (1 + F.abs(F.col("s")))))
+    assert bad.count() == 0
 
 
 @pytest.mark.parametrize("target", [1, 50, 10**9])

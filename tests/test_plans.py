@@ -40,6 +40,16 @@ def test_scorer_never_groups_rows_by_account_alone(spark, data_root):
     assert all("source_system" not in s and "event_time" not in s for s in scans)
 
 
+def test_idle_resets_move_rows_by_account_and_block_only(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    with no_broadcast_no_aqe(spark):
+        lines = _plan(landing.idle_reset_scores(spark, folder)).splitlines()
+    # Twice by (account, block): the rows, and the narrow copy that block summaries are made from.
+    assert sum("Exchange hashpartitioning(_kv0" in ln and "_blkv1" in ln for ln in lines) == 2
+    assert sum("Exchange hashpartitioning" in ln for ln in lines) == 4
+    assert sum("SortMergeJoin" in ln for ln in lines) == 1
+
+
 def test_rollup_prunes_and_pushes_down(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     plan = _plan(landing.revenue_rollup(spark, folder))
