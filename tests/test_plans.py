@@ -44,8 +44,8 @@ def test_idle_resets_move_rows_by_account_and_block_only(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     with no_broadcast_no_aqe(spark):
         lines = _plan(landing.idle_reset_scores(spark, folder)).splitlines()
-    # Twice by (account, block): the rows, and the narrow copy that block summaries are made from.
-    assert sum("Exchange hashpartitioning(_kv0" in ln and "_blkv1" in ln for ln in lines) == 2
+    # By (account, block): the rows, the narrow copy that block summaries are made from, and the summaries.
+    assert sum("Exchange hashpartitioning(_kv0" in ln and "_blkv1" in ln for ln in lines) == 3
     assert sum("Exchange hashpartitioning" in ln for ln in lines) == 4
     assert sum("SortMergeJoin" in ln for ln in lines) == 1
 
