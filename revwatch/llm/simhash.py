@@ -197,6 +197,13 @@ def links(prints: DataFrame, radius: int = RADIUS, slice_rows: int = SLICE) -> D
     )
 
 
+def _rooted(prints: DataFrame, radius: int) -> DataFrame:
+    """``prints``, with one row for each ``fingerprint``, and the ``root`` that only rows of one class share."""
+    joined = components(links(prints.select("fingerprint"), radius))
+    return prints.join(joined.select(F.col("node").alias("fingerprint"), "root"), "fingerprint", "left").withColumn(
+        "root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every row.
@@ -205,24 +212,26 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
     """
     checkpoint_root(docs.sparkSession)
     marked = docs.select(F.col(doc_id).alias("doc_id"), simhash(F.col(text), shingle).alias("fingerprint")).checkpoint()
-    first = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    joined = components(links(first.select("fingerprint"), radius))
-    rooted = first.join(joined.select(F.col("node").alias("fingerprint"), "root"), "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint"))
+    rooted = _rooted(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), radius)
     classes = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     members = rooted.select("fingerprint", "root").join(classes, "root").select("fingerprint", "component_id")
     return marked.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """The rows of documents whose id is the smallest of their class.
+    """One document of each class: that with the smallest id, and of those that share it, the smallest text hash.
 
-    Rows that agree in id and text are one document and stay once.
+    Missing ids come last. Rows that agree in id and text are one document and
+    stay once.
     """
-    kept = near_duplicates(docs, shingle, radius).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    chosen = kept.select(F.col("doc_id").alias("_chosen")).distinct()
+    checkpoint_root(docs.sparkSession)
+    document = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    marked = docs.select(simhash("text", shingle).alias("fingerprint"), document.alias("document"))
+    first = marked.groupBy("fingerprint").agg(F.min("document").alias("first")).checkpoint()
+    chosen = _rooted(first, radius).groupBy("root").agg(F.min("first").alias("first")).select(
+        F.col("first.id").alias("_id"), F.col("first.hash").alias("_hash"))
     return (
-        docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_chosen"]), "left_semi")
+        docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_id"]) & (F.xxhash64(docs["text"]) == chosen["_hash"]), "left_semi")
         .dropDuplicates(["doc_id", "text"])
     )
 

@@ -71,6 +71,13 @@ def test_one_document_of_each_group_stays(texts, odd_texts):
     assert len(ids) == len(set(ids)) and 0 in ids and not {1, 2, 6} & set(ids)
 
 
+def test_near_copies_go_where_ids_are_missing_or_shared(spark):
+    a, b, c, d = (" ".join(f"{name}{k}" for k in range(60)) for name in "abcd")
+    rows = [(None, a), (None, a.upper()), (None, b.upper()), (1, b), (2, c), (3, c.upper()), (3, d), (3, d)]
+    kept = [tuple(r) for r in one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(text.lower() for _, text in kept) == [a, b, c, d] and {(1, b), (2, c), (3, d)} < set(kept)
+
+
 def test_contamination_finds_passages_and_short_items(spark, texts):
     passage = [f"item{k}" for k in range(12)]
     rows = [None, "", CLEAN, "x " + " ".join(passage).upper() + " y", " ".join(passage[:9]), "the short, ONE here"]
