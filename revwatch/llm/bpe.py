@@ -80,13 +80,16 @@ def _coded(texts: list[str], path: str) -> tuple[list[bytes], list[np.ndarray]]:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Numbers below 2 ** 24 as three runs of bytes: those of high bytes compress well."""
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T[:3].tobytes()
+    """How many bytes each number has, three or four, then as many runs of bytes: those of high bytes compress well."""
+    width = 3 if numbers.max(initial=0) < 1 << 24 else 4
+    return bytes([width]) + numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T[:width].tobytes()
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    low, middle, high = np.frombuffer(packed, np.uint8).reshape(3, -1).astype(np.int32)
-    return low | middle << 8 | high << 16
+    runs = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
+    numbers = np.zeros((runs.shape[1], 4), np.uint8)
+    numbers[:, :len(runs)] = runs.T
+    return numbers.view("<i4").ravel()
 
 
 def _lists(values: pa.Array, sizes: np.ndarray) -> pa.Array:

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from revwatch.llm.bpe import decode, encode
+from revwatch.llm.bpe import _packed, _unpacked, decode, encode
 from revwatch.llm.decontamination import document_contamination, without_contaminated
 from revwatch.llm.repetition import document_repetition, without_repetitive
 from revwatch.llm.sharding import document_shards
@@ -112,6 +112,11 @@ def test_tokens_match_the_library(texts, odd_texts, word_tokenizer):
         assert got[k].text == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("numbers", [[], [0, 2**24 - 1], [2**24, 5, 2**31 - 1]])
+def test_packed_numbers_come_back(numbers):
+    assert _unpacked(_packed(np.array(numbers, np.int32))).tolist() == numbers
+
+
 @pytest.mark.parametrize("operator", [document_repetition, document_near_duplicates, one_of_each_group])
 def test_empty_tables(texts, operator):
     assert operator(texts("x").limit(0)).count() == 0
