@@ -11,9 +11,9 @@ arrives in pieces between blank lines, and a task holds one batch of pieces and
 one record, never a whole file.
 
 Cases: a null page has an empty payload; a null or odd URL is written on one
-line; payloads may hold blank lines or text that looks like a record; rows that
-agree in id, URL and payload are one capture, as are records that repeat an id;
-an empty table gives archives without records.
+line; payloads may hold blank lines or text that looks like a record; equal rows
+have a capture each; records that repeat an id are one capture; an empty table
+gives archives without records.
 """
 
 from __future__ import annotations
@@ -64,15 +64,24 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0) ->
 
     Of pages with equal payloads of at least ``least_revisit_bytes`` bytes, the
     one with the smallest id is the response and the others revisit it.
+
+    Rows are numbered, so that equal ones have records of their own. They are
+    written with their numbers first, as a second reading of ``pages`` could
+    number them otherwise.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
-    rows = pages.select(
-        "page_id", F.regexp_replace("url", r"\s", "%20").alias("url"), html.alias("html"), base32_sha1(html).alias("digest"),
-    ).withColumn("mark", F.lower(F.hex(F.xxhash64("page_id", "url", "digest"))))
+    content = F.lower(F.hex(F.xxhash64("page_id", "url", "digest")))
+    numbered = work_dir(pages.sparkSession, "numbered-pages")
+    pages.select(
+        "page_id", F.regexp_replace("url", r"\s", "%20").alias("url"), html.alias("html"), F.octet_length(html).alias("size"),
+        base32_sha1(html).alias("digest"), F.monotonically_increasing_id().alias("number"),
+    ).withColumn("mark", F.concat_ws("-", content, F.col("number").cast("string"))).drop("number").write.option(
+        "compression", "zstd").parquet(numbered)
+    rows = pages.sparkSession.read.parquet(numbered)
     # Ids compare with nulls last, and the mark tells apart rows that share one.
     order = F.struct(F.col("page_id").isNull().alias("missing"), "page_id", "mark")
     shared = (
-        rows.filter(F.octet_length("html") >= least_revisit_bytes).groupBy("digest")
+        rows.filter(F.col("size") >= least_revisit_bytes).groupBy("digest")
         .agg(F.min(order).alias("first"), F.count("*").alias("n")).filter("n > 1").select("digest", "first")
     )
     rows = rows.join(shared, "digest", "left").withColumn("again", F.coalesce(F.col("first") != order, F.lit(False)))
@@ -83,7 +92,7 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0) ->
     page_id, mark, url = F.col("page_id"), F.col("mark"), F.col("url")
     capture, target = name("capture", page_id, mark), ("WARC-Target-URI", url)
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
-                    F.octet_length("html").cast("string"), F.lit(BLANK))
+                    F.col("size").cast("string"), F.lit(BLANK))
     seen = F.when(F.col("again"), F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))
     kept = _record(F.when(F.col("again"), "revisit").otherwise("response"), capture, [
         target, ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")), ("WARC-Profile", seen),

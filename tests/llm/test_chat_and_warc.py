@@ -1,5 +1,7 @@
 """Round trips through formatted conversations and web archives."""
 
+from collections import Counter
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -47,3 +49,10 @@ def test_archives_keep_every_payload(spark, scratch):
     rows = {r.page_id: r for r in archived_pages(pages).collect()}
     assert (rows[8].record_type, rows[8].refers_to, rows[8].payload_bytes) == ("revisit", 7, 4)
     assert rows[8].payload_digest == rows[7].payload_digest and archived_pages(pages.limit(0)).count() == 0
+
+
+def test_equal_pages_have_a_capture_each(spark):
+    rows = [(1, "http://h/1", "same")] * 3 + [(2, "http://h/2", "same"), (None, None, None), (None, None, "")]
+    got = archived_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert Counter((r.page_id, r.record_type, r.refers_to) for r in got.collect()) == {
+        (1, "response", None): 1, (1, "revisit", 1): 2, (2, "revisit", 1): 1, (None, "response", None): 1, (None, "revisit", None): 1}
