@@ -1,6 +1,6 @@
 """Ready-made jobs over the standard text tables, each ``(spark, folder) -> DataFrame``.
 
-The jobs read ``documents``, ``labels``, ``benchmark`` and ``pages`` as
+The jobs read ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as
 ``<folder>/<name>.parquet``. Those that tokenize take the folder of tokenizer
 files from the environment variable ``TOKENIZER_DIR``, which must name the same
 local folder on all machines.
@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from revwatch.llm.bpe import document_tokens
 from revwatch.llm.decontamination import document_contamination
+from revwatch.llm.mixing import document_mix
 from revwatch.llm.quality_model import document_quality
 from revwatch.llm.repetition import document_repetition
 from revwatch.llm.sharding import document_shards
 from revwatch.llm.simhash import document_near_duplicates
 from revwatch.llm.token_count import document_token_counts
 from revwatch.llm.toxicity import document_toxicity
+from revwatch.llm.vector_codes import code_digests
 from revwatch.llm.warc import archived_pages
 from revwatch.sources.tables import read_table
 
@@ -79,3 +81,13 @@ def mixed_shards(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to BPE ids and decoded again."""
     return document_tokens(read_table(spark, folder, "documents"), tokenizer_path())
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix of all sources takes of each document."""
+    return document_mix(read_table(spark, folder, "documents", ["doc_id", "text", "source"]))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, with the error that this brings."""
+    return code_digests(read_table(spark, folder, "embeddings"))
