@@ -19,6 +19,7 @@ included. NULL fields are left out of the JSON, which decodes back to NULL.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -61,6 +62,9 @@ ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}
 # The same text ends with an explicit zone.
 HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
+# Follows every payload when it is parsed. It is new in each process, so no payload holds it.
+END_MARK = uuid.uuid4().hex
+
 # Output format of event times: microseconds, no offset (always UTC).
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -91,13 +95,16 @@ def decode_transactions(
     streaming DataFrames alike; rows are never dropped.
     """
     keep = list(keep)
-    # As the only element of an array, a payload must be one JSON value to the end, and a generator
-    # parses it once, however many of its fields are filtered on later.
-    text = F.concat(F.lit("["), F.col(value_col).cast("string"), F.lit("]"))
+    # A payload is read as the first of two array elements. Only one JSON value to the end leaves the second, a mark,
+    # in its place: text behind a value, brackets included, would move it.
+    text = F.concat(F.lit("["), F.col(value_col).cast("string"), F.lit(f',{{"transaction_id":"{END_MARK}"}}]'))
     wire = F.from_json(text, T.ArrayType(WIRE_SCHEMA), {"allowSingleQuotes": "false"})
+    whole = (F.size("_wire") == 2) & (F.get("_wire", F.lit(1))["transaction_id"] == END_MARK)
     fields = [f"_wire_{f.name}" for f in WIRE_SCHEMA.fields]
     amount = F.col("_wire_amount")
-    return messages.select(*keep, F.inline_outer(F.when(F.size(wire) == 1, wire)).alias(*fields)).select(
+    # The generator keeps the parsed column apart, so each payload is parsed once, whatever is done with its fields.
+    parsed = messages.select(*keep, wire.alias("_wire"))
+    return parsed.select(*keep, F.inline_outer(F.when(whole, F.slice("_wire", 1, 1))).alias(*fields)).select(
         *keep,
         F.col("_wire_transaction_id").alias("transaction_id"),
         F.col("_wire_account_id").alias("account_id"),

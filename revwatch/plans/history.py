@@ -1,7 +1,7 @@
 """Maintenance of the existing result tables: compaction.
 
-The rollup and alert sinks only append. Compaction writes a new table with one
-row per key and leaves the appended one alone, so streams keep writing to it.
+The rollup and alert sinks only append. Compaction puts a table with one row per key
+in the place of the old one, or beside it while a stream still appends to it.
 """
 
 from __future__ import annotations

@@ -31,11 +31,13 @@ from revwatch.plans.topic import TRIGGER_SECONDS, topic_lateness
 from revwatch.plans.topic import arrival_blocks as topic_blocks
 from revwatch.session import use_utc, work_dir
 from revwatch.sources.replay import replay_stream, stage_batches
-from revwatch.sources.sinks import start_parquet_sink, start_update_feed
-from revwatch.sources.tables import interval_index, read_landing, read_messages
+from revwatch.sources.sinks import append_table, start_parquet_sink, start_update_feed
+from revwatch.sources.tables import interval_index, interval_start, read_landing, read_messages
 from revwatch.streaming.batch_scorer import read_batch_alerts, start_batch_scorer
+from revwatch.streaming.health import dated_ahead, read_health, start_health
 from revwatch.streaming.monitor import MonitorPaths, await_all, start_monitor
 from revwatch.streaming.rollup import watermarked_rollup
+from revwatch.streaming.snapshots import Snapshots, read_progress, start_snapshots
 
 AVAILABLE_NOW = {"availableNow": True}
 LANDING_ORDER = ["load_id", "ingest_seq"]
@@ -289,3 +291,32 @@ def rollup_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     Lists what late rows and windows that never closed keep out of the finalized table.
     """
     return differing_groups(landing_stream_rollup(spark, folder), revenue_rollup(spark, folder))
+
+
+def stream_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per 30-second interval of the topic: messages by kind, watermark and late messages.
+
+    Messages dated over a minute ahead of their arrival are written to a table
+    of their own, and the finalized revenue windows of all others to another.
+    """
+    r = _topic_replay(spark, folder, "stream_health")
+    r.stage()
+    await_all([start_health(_decoded(r), f"{r.run}/health", f"{r.run}/checkpoints/health", TRIGGER_SECONDS, trigger=AVAILABLE_NOW)])
+    report = append_table(read_health(spark, f"{r.run}/health"), f"{r.run}/report")
+    timely = _decoded(r).where(~dated_ahead()).withColumn("interval", interval_index("timestamp", TRIGGER_SECONDS))
+    _finalized(tag_late(timely, report, "interval").where(~F.col("dropped_late")).drop("window"), r.run)
+    return report.select(
+        interval_start("interval", TRIGGER_SECONDS).alias("interval_start"), "messages",
+        *[F.col(kind).alias(f"{kind}_messages") for kind in ("undecodable", "untimed", "held_back")], "watermark",
+        F.col("late").alias("late_messages"))
+
+
+def monitor_common_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Per 30-second interval of the topic: the alerts and final revenue windows that readers see once it is published."""
+    r = _topic_replay(spark, folder, "monitor_common_snapshot")
+    r.stage()
+    txns = _decoded(r).withColumn("interval", interval_index("timestamp", TRIGGER_SECONDS))
+    await_all([start_snapshots(txns, f"{r.run}/tables", f"{r.run}/checkpoints/snapshots", TOPIC_ORDER, topic_blocks,
+                               TOPIC_ALERT_OUTPUT, "interval", AVAILABLE_NOW)])
+    return read_progress(Snapshots(spark, f"{r.run}/tables")).select(
+        interval_start("interval", TRIGGER_SECONDS).alias("interval_start"), "alerts", F.col("windows").alias("final_windows"))

@@ -307,3 +307,42 @@ WHERE NOT (transaction_id IS NULL AND account_id IS NULL AND source_system IS NU
            AND amount IS NULL AND currency IS NULL AND event_time IS NULL)
 QUALIFY row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") = 1
 """
+
+_NO_FIELD = """(transaction_id IS NULL AND account_id IS NULL AND source_system IS NULL
+                AND amount IS NULL AND currency IS NULL AND event_time IS NULL)"""
+
+# Messages dated over a minute ahead of their arrival move no watermark and are never late.
+STREAM_HEALTH_SQL = _DECODED + f"""
+, g AS (
+  SELECT *, epoch_us("timestamp") // 30000000 AS iv, {_NO_FIELD} AS nothing,
+         coalesce(event_time > "timestamp" + INTERVAL 1 MINUTE, false) AS held, {_WEND} AS wend
+  FROM decoded
+), b AS (
+  SELECT iv, count(*) AS messages, count(*) FILTER (WHERE nothing) AS undecodable_messages,
+         count(*) FILTER (WHERE event_time IS NULL AND NOT nothing) AS untimed_messages,
+         count(*) FILTER (WHERE held) AS held_back_messages, max(event_time) FILTER (WHERE NOT held) AS bmax
+  FROM g GROUP BY iv
+), c AS (
+  SELECT *, max(bmax) OVER (ORDER BY iv) - INTERVAL 3 MINUTE AS watermark,
+         max(bmax) OVER (ORDER BY iv RANGE BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - INTERVAL 3 MINUTE AS cutoff
+  FROM b
+)
+SELECT to_timestamp(c.iv * 30) AS interval_start, messages, undecodable_messages, untimed_messages, held_back_messages, watermark,
+       (SELECT count(*) FROM g WHERE g.iv = c.iv AND NOT g.held AND g.event_time IS NOT NULL AND g.wend <= c.cutoff) AS late_messages
+FROM c
+"""
+
+MONITOR_COMMON_SNAPSHOT_SQL = _TAGGED + f"""
+, alerts AS (
+  SELECT epoch_us("timestamp") // 30000000 AS iv FROM (
+    SELECT a."timestamp" FROM decoded a SEMI JOIN (SELECT * FROM (WITH x AS (SELECT 1) {_ALERTS_OVER.format(src="decoded")})) f
+      ON a."partition" = f."partition" AND a."offset" = f."offset")
+), final AS (
+  SELECT wend FROM kept WHERE wend IS NOT NULL GROUP BY wend, account_id, source_system
+), marks AS (
+  SELECT iv, max(bmax) OVER (ORDER BY iv RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 3 MINUTE AS mark FROM b
+)
+SELECT to_timestamp(iv * 30) AS interval_start, (SELECT count(*) FROM alerts WHERE alerts.iv <= marks.iv) AS alerts,
+       (SELECT count(*) FROM final WHERE wend <= mark) AS final_windows
+FROM marks
+"""

@@ -8,12 +8,14 @@ results back with ``spark.read``, never by listing files.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from revwatch.session import work_dir
+from revwatch.sources.versions import file_at
 
 
 def append_table(df: DataFrame, path: str) -> DataFrame:
@@ -24,16 +26,30 @@ def append_table(df: DataFrame, path: str) -> DataFrame:
 
 def rewrite_table(spark: SparkSession, path: str, transform: Callable[[DataFrame], DataFrame],
                   target: str | None = None) -> DataFrame:
-    """Write ``transform`` of a Parquet table to a new folder and return the new table.
+    """Replace a Parquet table by its ``transform`` and return the new table.
 
-    The table itself stays as it is: a stream that appends to it can go on, as
-    its log of committed files still holds, and a failure half-way loses
-    nothing. ``target`` must not exist yet; by default it is a new folder in
-    the session's shared work folder.
+    The new table is written in full beside the old one. Then the old one is moved
+    aside, to ``<path>-before-<id>``, and the new one into its place. Nothing is
+    deleted, and a failure at any point leaves both.
+
+    A table that a stream appends to keeps a log of its committed files, which
+    a rewrite would break. It stays as it is, and the new table is a folder
+    of its own in the session's shared work folder. With ``target``, which must not
+    exist yet, any table stays and the new one is written there.
     """
-    target = target or work_dir(spark, "rewritten")
-    transform(spark.read.parquet(path)).write.parquet(target)
-    return spark.read.parquet(target)
+    path = path.rstrip("/")
+    fs, old = file_at(spark, path)
+    streamed = fs.exists(file_at(spark, f"{path}/_spark_metadata")[1])
+    run = uuid.uuid4().hex[:12]
+    new = target or (work_dir(spark, "rewritten") if streamed else f"{path}-new-{run}")
+    transform(spark.read.parquet(path)).write.parquet(new)
+    if target or streamed:
+        return spark.read.parquet(new)
+    for source, to in ((old, file_at(spark, f"{path}-before-{run}")[1]), (file_at(spark, new)[1], old)):
+        if not fs.rename(source, to):
+            raise RuntimeError(f"could not move {source} to {to}")
+    spark.catalog.refreshByPath(path)
+    return spark.read.parquet(path)
 
 
 def start_parquet_sink(stream: DataFrame, path: str, checkpoint: str, output_mode: str = "append",

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revwatch.sources.sinks import start_parquet_sink, start_update_feed
 from revwatch.streaming.batch_scorer import start_batch_scorer
+from revwatch.streaming.health import dated_ahead
 from revwatch.streaming.rollup import watermarked_rollup
 from revwatch.streaming.scorer import stateful_scores, stream_alerts
 
@@ -25,7 +26,7 @@ from revwatch.streaming.scorer import stateful_scores, stream_alerts
 @dataclass(frozen=True)
 class MonitorPaths:
     root: str
-    version: str = "v2"
+    version: str = "v3"
 
     def _base(self) -> str:
         return f"{self.root.rstrip('/')}/{self.version}"
@@ -53,6 +54,7 @@ def start_monitor(
     idle_timeout_ms: int | None = None,
     updates_sink: str | Callable | None = None,
     split_blocks: Callable | None = None,
+    ahead_seconds: int | None = None,
 ) -> dict[str, StreamingQuery]:
     """Start the rollup and/or alert queries on a decoded transaction stream.
 
@@ -66,15 +68,20 @@ def start_monitor(
     carries a large share of every micro-batch. Its alerts are read with
     :func:`revwatch.streaming.batch_scorer.read_batch_alerts` on ``paths.alerts``.
 
+    ``ahead_seconds`` keeps transactions out of the rollups whose event time lies
+    further ahead of their broker ``timestamp``, as one of them would close every
+    window (see :mod:`revwatch.streaming.health`). Alerts still see them.
+
     ``idle_timeout_ms`` needs the state-store scorer, so it can't be combined
     with ``split_blocks``.
     """
     if split_blocks is not None and idle_timeout_ms is not None:
         raise ValueError("idle_timeout_ms has no effect with split_blocks")
     queries: dict[str, StreamingQuery] = {}
+    timely = transactions if ahead_seconds is None else transactions.where(~dated_ahead(seconds=ahead_seconds))
     if rollup:
         queries["rollup"] = start_parquet_sink(
-            watermarked_rollup(transactions), paths.rollup, paths.checkpoint("rollup"),
+            watermarked_rollup(timely), paths.rollup, paths.checkpoint("rollup"),
             trigger=trigger)
     if alerts and split_blocks is not None:
         output = [*carry, "account_id", "transaction_id", "amount", "running_mean_before",
@@ -88,7 +95,7 @@ def start_monitor(
                                                trigger=trigger)
     if updates_sink is not None:
         queries["updates"] = start_update_feed(
-            watermarked_rollup(transactions), paths.checkpoint("updates"), sink=updates_sink,
+            watermarked_rollup(timely), paths.checkpoint("updates"), sink=updates_sink,
             trigger=trigger)
     return queries
 

@@ -103,7 +103,8 @@ def test_time_text_keeps_microseconds(spark):
 def test_payloads_must_be_one_json_object_to_the_end(spark):
     """Made-up faulty payloads: none of them yields a field."""
     faulty = ['{"transaction_id":"t1","amount":1} trailing', '{"transaction_id":"t1"}{"transaction_id":"t2"}',
-              '{"transaction_id":"t1"},{"transaction_id":"t2"}', "{'transaction_id':'t1','amount':1}"]
+              '{"transaction_id":"t1"},{"transaction_id":"t2"}', '{"transaction_id":"t1"}]', '{"transaction_id":"t1"}] junk',
+              '{"transaction_id":"t1"},{}]', "{'transaction_id':'t1','amount':1}"]
     rows = spark.createDataFrame([(v.encode(),) for v in faulty], "value binary")
     assert all(set(r) == {None} for r in decode_transactions(rows).collect())
 

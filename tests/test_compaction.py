@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 
 from revwatch.operators.compaction import first_alerts, latest_per_key, upsert_latest
 from revwatch.plans.history import ALERT_COLUMNS, compact_alert_table
@@ -40,15 +41,17 @@ def test_first_alerts_identity_and_earliest_write(spark):
     assert by[("B", None, 0.0)]["is_anomaly"] == "true"
 
 
-def test_alert_table_is_compacted_into_a_new_one(spark, scratch):
+def test_alert_table_is_compacted_in_place_or_to_a_target(spark, scratch):
     table = f"{scratch}/alerts"
     rows = [("A", "t1", 900.0, 100.0, "true", at(5)), ("A", "t1", 900.0, 100.0, "true", at(1)), (None, "t2", 500.0, 0.0, "true", at(4))]
     spark.createDataFrame(rows, ALERTS).write.parquet(table)
-    for target in (None, f"{scratch}/compacted"):
-        out = compact_alert_table(spark, table, target)
-        assert out.columns == ALERT_COLUMNS
-        assert {tuple(r) for r in out.collect()} == set(rows[1:]) and out.count() == 2
+    out = compact_alert_table(spark, table, f"{scratch}/compacted")
+    assert out.columns == ALERT_COLUMNS and {tuple(r) for r in out.collect()} == set(rows[1:])
     assert spark.read.parquet(f"{scratch}/compacted").count() == 2 and spark.read.parquet(table).count() == 3
+    out = compact_alert_table(spark, table)
+    assert {tuple(r) for r in out.collect()} == set(rows[1:]) and spark.read.parquet(table).count() == 2
+    aside = [f for f in os.listdir(scratch) if f.startswith("alerts-")]
+    assert len(aside) == 1 and spark.read.parquet(f"{scratch}/{aside[0]}").count() == 3
 
 
 ROLLUP = "window struct<start:timestamp,end:timestamp>, account_id string, source_system string, " \

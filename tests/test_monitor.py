@@ -63,7 +63,7 @@ def test_skew_safe_alerts_option(spark, scratch):
 
     paths = _run(spark, scratch, "v9", f"{scratch}/feed-v9",
                  split_blocks=lambda _: [F.floor(F.unix_micros("timestamp") / 60_000_000)])
-    assert sorted(f for f in os.listdir(f"{paths.alerts}/state")) == ["batch=1", "batch=2"]
+    assert sorted(os.listdir(f"{paths.alerts}/state/changes")) == ["batch=0", "batch=1", "batch=2"]
     got = read_batch_alerts(spark, paths.alerts)
     assert got.count() == 4
     assert got.where(F.col("amount") != 9000.0).count() == 0
