@@ -56,7 +56,7 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Colu
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
-def _encoded_keys(df: DataFrame, keys: Sequence[str], prefix: str) -> list[tuple[str, Column]]:
+def encoded_keys(df: DataFrame, keys: Sequence[str], prefix: str) -> list[tuple[str, Column]]:
     """Non-NULL stand-ins for grouping keys: a value column and an is-NULL flag.
 
     Joining on these with a plain equi-join matches NULL with NULL, and - unlike
@@ -108,7 +108,7 @@ def running_history(
     offsets are broadcast when the optimizer finds them small).
     """
     keys = list(keys)
-    kcols = _encoded_keys(rows, keys, "_k")
+    kcols = encoded_keys(rows, keys, "_k")
     knames = [n for n, _ in kcols]
     bcols = _encoded_blocks(blocks, "_blk")
     bnames = [n for n, _ in bcols]
@@ -140,7 +140,7 @@ def running_history(
         F.coalesce(F.sum("_bs").over(over_blocks), F.lit(0.0)).alias("_ps"),
     )
     if base is not None:
-        b = base.select(*[c.alias(n) for n, c in _encoded_keys(base, keys, "_k")],
+        b = base.select(*[c.alias(n) for n, c in encoded_keys(base, keys, "_k")],
                         "base_count", "base_sum")
         offsets = offsets.join(b, knames, "left").select(
             *group,
@@ -174,7 +174,7 @@ def idle_history(
     is enough to work out what each block starts with, and the rows are only
     ever partitioned by (key, block).
     """
-    kcols, bcols = _encoded_keys(rows, keys, "_k"), _encoded_blocks(blocks, "_blk")
+    kcols, bcols = encoded_keys(rows, keys, "_k"), _encoded_blocks(blocks, "_blk")
     knames, bnames = [n for n, _ in kcols], [n for n, _ in bcols]
     group = knames + bnames
     use = usable_amount(F.col(amount_col))

@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revwatch.operators.baselines import score_by_decayed_mean, score_by_median, threshold_study
 from revwatch.operators.compaction import upsert_latest
+from revwatch.operators.overlap import hourly_summaries, source_overlaps
+from revwatch.operators.refunds import match_refunds
 from revwatch.operators.rollup import flagged_rollup, windowed_rollup
 from revwatch.operators.scoring import (
     alerts,
@@ -19,12 +22,15 @@ from revwatch.operators.scoring import (
     score,
     score_with_idle_reset,
 )
+from revwatch.operators.sessions import activity_sessions
 from revwatch.operators.state import merge_state, state_after_each, state_snapshot
 from revwatch.session import use_utc, work_dir
 from revwatch.sources.sinks import append_table
 from revwatch.sources.tables import read_landing, read_table
 
 ARRIVAL_ORDER = ["load_id", "ingest_seq"]
+#: Settings of the spike rule to compare.
+STUDIED_FACTORS, STUDIED_HISTORIES = (2, 3, 4, 6, 8, 10), (5, 20, 100)
 BLOCK_BITS = 20
 SCORE_OUTPUT = ["ingest_seq", "account_id", "transaction_id", "amount",
                 "running_mean_before", "is_anomaly", "detected_at"]
@@ -143,6 +149,50 @@ def rollup_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return append_table(upsert_latest(existing, fresh), work_dir(spark, "rollup_upsert"))
 
 
+def _score_input(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return read_landing(spark, folder, ["ingest_seq", "account_id", "transaction_id", "amount", "load_id"])
+
+
+def median_baseline_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed row against the median of its account's earlier amounts, which one spike doesn't move."""
+    scored = score_by_median(_score_input(spark, folder), ARRIVAL_ORDER, arrival_blocks())
+    return scored.select("ingest_seq", "account_id", "transaction_id", "amount", "prior_count", "running_median_before", "is_anomaly",
+                         F.current_timestamp().alias("detected_at"))
+
+
+def decayed_baseline_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed row against a mean in which older amounts of its account count less."""
+    scored = score_by_decayed_mean(_score_input(spark, folder), ARRIVAL_ORDER, arrival_blocks())
+    return scored.select("ingest_seq", "account_id", "transaction_id", "amount", "decayed_mean_before", "is_anomaly",
+                         F.current_timestamp().alias("detected_at"))
+
+
+def alert_threshold_study(spark: SparkSession, folder: str) -> DataFrame:
+    """How many alerts several factors and warm-up lengths would raise."""
+    return threshold_study(_score_input(spark, folder), ARRIVAL_ORDER, arrival_blocks(), STUDIED_FACTORS, STUDIED_HISTORIES)
+
+
+def account_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's sessions of activity, with breaks of over 30 minutes between them."""
+    use_utc(spark)
+    return activity_sessions(read_landing(spark, folder, ["transaction_id", "account_id", "source_system", "amount", "event_time"]))
+
+
+def source_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts and transactions that source systems share per hour and day, from a written table of summaries."""
+    use_utc(spark)
+    rows = read_landing(spark, folder, ["transaction_id", "account_id", "source_system", "event_time"])
+    return source_overlaps(append_table(hourly_summaries(rows), work_dir(spark, "source_summaries")))
+
+
+def refund_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Each refund with the earlier payment that it returns."""
+    use_utc(spark)
+    return match_refunds(read_landing(spark, folder, ["ingest_seq", "transaction_id", "account_id", "source_system", "amount",
+                                                      "currency", "event_time"]))
+
+
 # DuckDB: two-minute window of event_time as a struct, epoch-aligned.
 _WINDOW_2M = ("{'start': to_timestamp((epoch_us(event_time) // 120000000) * 120), "
               "'end': to_timestamp((epoch_us(event_time) // 120000000) * 120 + 120)}")
@@ -295,3 +345,64 @@ FROM txn_landing t LEFT JOIN flagged f USING (ingest_seq)
 WHERE t.event_time IS NOT NULL
 GROUP BY ALL HAVING count(f.ingest_seq) > 0
 """
+
+DECAYED_BASELINE_SCORES_SQL = """
+WITH t AS (
+  SELECT *, amount IS NOT NULL AND NOT isnan(amount) AS ok,
+         count(*) FILTER (WHERE amount IS NOT NULL AND NOT isnan(amount)) OVER (
+           PARTITION BY account_id ORDER BY load_id, ingest_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS n
+  FROM txn_landing
+), m AS (
+  SELECT t.ingest_seq, sum(e.amount * pow(0.98, t.n - 1 - e.n)) / sum(pow(0.98, t.n - 1 - e.n)) AS mean
+  FROM t JOIN t e ON e.ok AND e.n < t.n AND e.account_id IS NOT DISTINCT FROM t.account_id
+  GROUP BY t.ingest_seq
+)
+SELECT ingest_seq, account_id, transaction_id, amount, coalesce(mean, amount) AS decayed_mean_before,
+       CASE WHEN ok AND n >= 5 AND abs(amount) > 4 * abs(mean) THEN 'true' ELSE 'false' END AS is_anomaly, now() AS detected_at
+FROM t LEFT JOIN m USING (ingest_seq)
+"""
+
+ALERT_THRESHOLD_STUDY_SQL = """
+WITH t AS (
+  SELECT *, amount IS NOT NULL AND NOT isnan(amount) AS ok FROM txn_landing
+), h AS (
+  SELECT *, count(*) FILTER (WHERE ok) OVER w AS n, avg(amount) FILTER (WHERE ok) OVER w AS mean
+  FROM t WINDOW w AS (PARTITION BY account_id ORDER BY load_id, ingest_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), c AS (
+  SELECT f.f::DOUBLE AS factor, g.g::INT AS min_history FROM (SELECT unnest([2, 3, 4, 6, 8, 10]) AS f) f, (SELECT unnest([5, 20, 100]) AS g) g
+)
+SELECT factor, min_history, count(ingest_seq) AS alerts, count(*) FILTER (WHERE amount < 0) AS refund_alerts,
+       count(DISTINCT account_id) + coalesce(max((ingest_seq IS NOT NULL AND account_id IS NULL)::INT), 0) AS accounts
+FROM c LEFT JOIN h ON ok AND n >= min_history AND abs(amount) > factor * abs(mean)
+GROUP BY factor, min_history
+"""
+
+ACCOUNT_SESSIONS_SQL = """
+WITH t AS (
+  SELECT *, event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE AS fresh
+  FROM txn_landing WHERE event_time IS NOT NULL WINDOW w AS (PARTITION BY account_id ORDER BY event_time)
+), s AS (
+  SELECT *, count(*) FILTER (WHERE fresh) OVER (PARTITION BY account_id ORDER BY event_time) AS session FROM t
+)
+SELECT account_id, min(event_time) AS session_start, max(event_time) AS session_end, sum(amount) AS total_amount,
+       count(transaction_id) AS txn_count, count(DISTINCT source_system) AS source_systems
+FROM s GROUP BY account_id, session
+"""
+
+#: Exact numbers; the job estimates them.
+SOURCE_OVERLAP_SQL = """
+WITH t AS (
+  SELECT p AS period, date_trunc(p, timezone('UTC', event_time)) AS period_start, source_system, account_id, transaction_id
+  FROM txn_landing, (SELECT unnest(['hour', 'day']) AS p) WHERE event_time IS NOT NULL AND source_system IS NOT NULL
+), s AS (SELECT DISTINCT period, period_start, source_system FROM t),
+a AS (SELECT DISTINCT period, period_start, source_system, account_id AS id FROM t WHERE account_id IS NOT NULL),
+x AS (SELECT DISTINCT period, period_start, source_system, transaction_id AS id FROM t WHERE transaction_id IS NOT NULL)
+SELECT l.period, timezone('UTC', l.period_start) AS period_start, l.source_system AS source_a, r.source_system AS source_b,
+       (SELECT count(*) FROM a a1 JOIN a a2 USING (period, period_start, id)
+        WHERE period = l.period AND period_start = l.period_start AND a1.source_system = l.source_system AND a2.source_system = r.source_system)
+         AS shared_accounts,
+       (SELECT count(*) FROM x x1 JOIN x x2 USING (period, period_start, id)
+        WHERE period = l.period AND period_start = l.period_start AND x1.source_system = l.source_system AND x2.source_system = r.source_system)
+         AS shared_transactions
+FROM s l JOIN s r ON l.period = r.period AND l.period_start = r.period_start AND l.source_system <= r.source_system
+"""
