@@ -36,7 +36,10 @@ from revwatch.sources.tables import interval_index, interval_start, read_landing
 from revwatch.streaming.batch_scorer import read_batch_alerts, start_batch_scorer
 from revwatch.streaming.health import dated_ahead, read_health, start_health
 from revwatch.streaming.monitor import MonitorPaths, await_all, start_monitor
-from revwatch.streaming.rollup import watermarked_rollup
+from revwatch.streaming.landing import read_landed, start_landing
+from revwatch.streaming.rollup import watermarked_rollup, windows_in_checkpoint
+from revwatch.streaming.scorer import accounts_in_checkpoint
+from revwatch.streaming.silence import read_silences, start_silence_watch
 from revwatch.streaming.snapshots import Snapshots, read_progress, start_snapshots
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -320,3 +323,48 @@ def monitor_common_snapshot(spark: SparkSession, folder: str) -> DataFrame:
                                TOPIC_ALERT_OUTPUT, "interval", AVAILABLE_NOW)])
     return read_progress(Snapshots(spark, f"{r.run}/tables")).select(
         interval_start("interval", TRIGGER_SECONDS).alias("interval_start"), "alerts", F.col("windows").alias("final_windows"))
+
+
+def checkpoint_open_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The revenue windows that the stopped topic stream has begun and not written, read from its checkpoint."""
+    r = _topic_replay(spark, folder, "checkpoint_open_windows")
+    r.stage()
+    _finalized(_punctual(spark, folder, r), r.run)
+    return windows_in_checkpoint(spark, f"{r.run}/checkpoints/rollup")
+
+
+def versioned_warm_start(spark: SparkSession, folder: str, start_at: str = RESTART_AT) -> DataFrame:
+    """Alerts of a new version that takes over every account's history at ``start_at``.
+
+    Version v2 keeps its state in Spark's state store. Version v3 splits hot
+    accounts and keeps tables instead, so it can't resume v2's checkpoint; it starts
+    from the counts and sums found there.
+    """
+    r = _topic_replay(spark, folder, "versioned_warm_start")
+    old, new = MonitorPaths(r.run, "v2"), MonitorPaths(r.run, "v3")
+    cut = F.col("timestamp") < F.to_timestamp(F.lit(start_at))
+    r.stage(cut)
+    with state_partitions(spark):
+        await_all(start_monitor(_decoded(r), old, TOPIC_ORDER, carry=["partition", "offset"], trigger=AVAILABLE_NOW, rollup=False))
+    later = Replay(spark, f"{r.run}/later", r.table, r.batch_col)
+    later.stage(~cut)
+    with state_partitions(spark):
+        await_all(start_monitor(_decoded(later), new, TOPIC_ORDER, carry=["partition", "offset"], trigger=AVAILABLE_NOW, rollup=False,
+                                split_blocks=topic_blocks, saved_accounts=accounts_in_checkpoint(spark, old.checkpoint("alerts"))))
+    return _read_alerts(spark, new.alerts)
+
+
+def silent_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's silences of over 30 minutes on the topic, reported while they last."""
+    r = _topic_replay(spark, folder, "silent_accounts")
+    r.stage()
+    await_all([start_silence_watch(_decoded(r), f"{r.run}/silences", f"{r.run}/checkpoints/silences", trigger=AVAILABLE_NOW)])
+    return read_silences(spark, f"{r.run}/silences")
+
+
+def stream_land_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic landed continuously as typed transactions, without messages sent again within 10 minutes."""
+    r = _topic_replay(spark, folder, "stream_land_transactions")
+    r.stage()
+    await_all([start_landing(r.stream(), f"{r.run}/landed", f"{r.run}/checkpoints/landed", trigger=AVAILABLE_NOW)])
+    return read_landed(spark, f"{r.run}/landed")

@@ -346,3 +346,22 @@ SELECT to_timestamp(iv * 30) AS interval_start, (SELECT count(*) FROM alerts WHE
        (SELECT count(*) FROM final WHERE wend <= mark) AS final_windows
 FROM marks
 """
+
+CHECKPOINT_OPEN_WINDOWS_SQL = _TAGGED + (
+    ", r AS (" + _ROLLUP_OVER.format(ws="wstart", we="wend", src="kept") + ")"
+    " SELECT r.* EXCLUDE (aggregation_id, batch_timestamp) FROM r, fin WHERE r.window['end'] > fin.wm")
+
+# One uninterrupted run, from the instant on at which the new version takes over.
+VERSIONED_WARM_START_SQL = (
+    f"SELECT f.* FROM ({TOPIC_BACKFILL_ALERTS_SQL}) f JOIN txn_messages m ON m.\"partition\" = f.\"partition\" AND m.\"offset\" = f.\"offset\""
+    " WHERE m.\"timestamp\" >= TIMESTAMPTZ '2026-03-03 00:00:00+00'")
+
+SILENT_ACCOUNTS_SQL = _DECODED + """
+, t AS (
+  SELECT account_id, "timestamp" AS ts, row_number() OVER w AS n,
+         coalesce(lead("timestamp") OVER w, (SELECT max("timestamp") FROM txn_messages)) - "timestamp" > INTERVAL 30 MINUTE AS silent
+  FROM decoded WHERE account_id IS NOT NULL WINDOW w AS (PARTITION BY account_id ORDER BY "timestamp", "partition", "offset")
+)
+SELECT account_id, ts AS last_seen, n - lag(n, 1, 0) OVER (PARTITION BY account_id ORDER BY n) AS messages, now() AS reported_at
+FROM t WHERE silent
+"""

@@ -45,3 +45,30 @@ def delete_version(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller wrote itself."""
     fs, folder = file_at(spark, path)
     fs.delete(folder, True)
+
+
+class CarriedTable:
+    """A small table that every micro-batch reads as the one before left it, and writes anew.
+
+    A re-run of the latest micro-batch needs the table before it, so two stay. Older
+    ones are deleted by the run that wrote them; those of earlier runs stay.
+    """
+
+    def __init__(self, root: str):
+        self.root = root
+        self._written: set[int] = set()
+
+    def _latest(self, spark: SparkSession, batch_id: int) -> int | None:
+        return max((n for n in written_versions(spark, self.root) if n < batch_id), default=None)
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        latest = self._latest(spark, batch_id)
+        return None if latest is None else spark.read.parquet(version_path(self.root, latest))
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        write_version(rows, self.root, batch_id)
+        self._written.add(batch_id)
+        needed = self._latest(rows.sparkSession, batch_id)
+        for n in sorted(n for n in self._written if needed is not None and n < needed):
+            delete_version(rows.sparkSession, version_path(self.root, n))
+            self._written.discard(n)

@@ -134,9 +134,16 @@ def start_batch_scorer(
     blocks: Callable[[DataFrame], Sequence[Column]],
     output: Sequence[str],
     trigger: dict | None = None,
+    saved: DataFrame | None = None,
     **rule,
 ) -> StreamingQuery:
-    """Start the skew-safe scorer on a transaction stream; alerts land in ``root/alerts``."""
+    """Start the skew-safe scorer on a transaction stream; alerts land in ``root/alerts``.
+
+    ``saved`` gives accounts a history to start with (see :meth:`AccountTotals.start_from`).
+    A query that is resumed has its own and does not look at it.
+    """
+    if saved is not None:
+        AccountTotals(f"{root}/state", rule.get("key", "account_id")).start_from(saved)
     fn = score_batches(root, order_by, blocks, output, **rule)
     return (
         transactions.writeStream.foreachBatch(fn)

@@ -55,6 +55,7 @@ def start_monitor(
     updates_sink: str | Callable | None = None,
     split_blocks: Callable | None = None,
     ahead_seconds: int | None = None,
+    saved_accounts: DataFrame | None = None,
 ) -> dict[str, StreamingQuery]:
     """Start the rollup and/or alert queries on a decoded transaction stream.
 
@@ -68,6 +69,10 @@ def start_monitor(
     carries a large share of every micro-batch. Its alerts are read with
     :func:`revwatch.streaming.batch_scorer.read_batch_alerts` on ``paths.alerts``.
 
+    ``saved_accounts`` (key, ``base_count``, ``base_sum``) lets that scorer start with
+    the histories of an earlier version instead of warming up every account again
+    (see :func:`revwatch.streaming.scorer.accounts_in_checkpoint`).
+
     ``ahead_seconds`` keeps transactions out of the rollups whose event time lies
     further ahead of their broker ``timestamp``, as one of them would close every
     window (see :mod:`revwatch.streaming.health`). Alerts still see them.
@@ -77,6 +82,8 @@ def start_monitor(
     """
     if split_blocks is not None and idle_timeout_ms is not None:
         raise ValueError("idle_timeout_ms has no effect with split_blocks")
+    if split_blocks is None and saved_accounts is not None:
+        raise ValueError("saved_accounts needs split_blocks")
     queries: dict[str, StreamingQuery] = {}
     timely = transactions if ahead_seconds is None else transactions.where(~dated_ahead(seconds=ahead_seconds))
     if rollup:
@@ -87,7 +94,7 @@ def start_monitor(
         output = [*carry, "account_id", "transaction_id", "amount", "running_mean_before",
                   "is_anomaly", "detected_at"]
         queries["alerts"] = start_batch_scorer(transactions, paths.alerts, paths.checkpoint("alerts"),
-                                               order_by, split_blocks, output, trigger)
+                                               order_by, split_blocks, output, trigger, saved_accounts)
     elif alerts:
         flagged = stream_alerts(stateful_scores(transactions, order_by, carry,
                                                 idle_timeout_ms=idle_timeout_ms))

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,3 +119,14 @@ def stateful_scores(
 def stream_alerts(scored: DataFrame) -> DataFrame:
     """Only flagged rows: what the alert sink appends."""
     return scored.where(F.col("is_anomaly") == F.lit("true"))
+
+
+def accounts_in_checkpoint(spark: SparkSession, checkpoint: str, key: str = "account_id") -> DataFrame:
+    """The history of every account that a stopped scorer holds: the key, ``base_count`` and ``base_sum``.
+
+    Start another scorer from it when its state has to change, as when hot accounts
+    call for :mod:`revwatch.streaming.batch_scorer`. The checkpoint stays as it is.
+    """
+    state = F.col("value.groupState")
+    return spark.read.format("statestore").load(checkpoint).select(
+        f"key.{key}", state["prior_count"].alias("base_count"), state["prior_sum"].alias("base_sum"))

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-RUN_TIME_COLUMNS = ("batch_timestamp", "detected_at")
+RUN_TIME_COLUMNS = ("batch_timestamp", "detected_at", "reported_at")
 
 
 def duck(sql: str, folder: str, tables: list[str]) -> pd.DataFrame:
