@@ -12,7 +12,8 @@ rows on average, however large a source is.
 
 Cases: rows without a source are a source of their own; repeated rows are rows
 of their own and take places next to each other; with fewer rows than shards
-some shards are empty; an empty table gives an empty table.
+some shards are empty; texts, null, long or none at all, do not matter; other columns
+are kept; an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -49,9 +50,9 @@ def _numbered(rows: DataFrame, place: Column, ranges: int, order: list[str], wit
 
 
 def interleave(docs: DataFrame, shards: int, source: str = "source", seed: int = SEED) -> DataFrame:
-    """Add ``shard`` (from 0) and ``slot``, the place within the shard, to every row."""
+    """Add ``shard`` (from 0) and ``slot``, the place within the shard, to every row, in place of columns of these names."""
     checkpoint_root(docs.sparkSession)
-    row = F.struct(*docs.columns)
+    row = F.struct(*[c for c in docs.columns if c.lower() not in ("shard", "slot")])
     packed = docs.select(row.alias("row"), F.col(source).alias("part")).withColumn("h", F.xxhash64(F.lit(seed), "row")).checkpoint()
     n = packed.count()
     ranges = n // ROWS_PER_RANGE + 1

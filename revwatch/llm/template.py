@@ -5,6 +5,7 @@ The language is the part of Jinja that chat templates need: text, ``{{ value }}`
 around text that a model should learn to write. Values are literals, names,
 fields (``m.role`` or ``m['role']``), ``loop.first``/``last``/``index0``,
 ``==``, ``!=``, ``in``, ``and``, ``or``, ``not``, ``~`` to join texts, and filters.
+``{{-``, ``-}}``, ``{%-`` and ``-%}`` drop the white space next to them.
 
 A template is parsed into a tree, constant parts are worked out once, and every
 remaining node becomes a Python closure. The language has no calls, no access to
@@ -19,7 +20,8 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
 
-_PART = re.compile(r"\{\{(.*?)\}\}|\{%-?\s*(.*?)\s*-?%\}", re.S)
+#: A value or a tag. A minus sign inside its braces takes in the white space on that side.
+_PART = re.compile(r"(?:\s*\{\{-|\{\{)(.*?)(?:-\}\}\s*|\}\})|(?:\s*\{%-|\{%)\s*(.*?)\s*(?:-%\}\s*|%\})", re.S)
 _TOKEN = re.compile(r"""\s*(?:('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|(\d+)|([A-Za-z_]\w*)|(==|!=|[~|.()\[\]]))""")
 _ESCAPES = {"n": "\n", "t": "\t", "r": "\r"}
 _WORDS = {"true": True, "false": False, "none": None}

@@ -3,12 +3,13 @@
 For every text, tasks measure how dense insults and learned hostile stems are,
 how near an insult stands to a word that addresses the reader, and the rates of
 capitals, punctuation and disguised spelling. Boosted trees turn the figures
-into a raw score, and isotonic regression, fitted on labelled rows that the
-trees did not see, turns that into a probability.
+into a raw score, and isotonic regression turns that into a probability. It is fitted on
+labelled rows that neither the trees nor the learned stems have seen.
 
 Cases: a null or empty text has all figures zero and the score that such texts
 get; texts are read whole; without labelled rows of both kinds every score is
-the share of toxic ones among them, or 0; equal texts score equally.
+the share of toxic ones among them, or 0; equal texts score equally; other columns do
+not matter; an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -91,7 +92,7 @@ def _distinct_stems(texts: pa.Array) -> pa.Array:
 
 
 def _nearness(hits: np.ndarray, address: np.ndarray, texts: np.ndarray, n: int) -> np.ndarray:
-    """Per text, the greatest 1 / (1 + words between an insult and a word of address)."""
+    """Per text, the greatest 1 / (1 + distance in words) of an insult and a word of address."""
     out = np.zeros(n)
     if not len(hits) or not len(address):
         return out
@@ -113,13 +114,14 @@ def _block_figures(block: Block, insults: np.ndarray, learned: np.ndarray, addre
     for stems in _stems(block, starts, ends):
         hostile |= np.isin(stems, learned)
     near = _nearness(np.flatnonzero(hits | hostile), np.flatnonzero(np.isin(words, address)), texts, block.n)
-    # Spellings such as "1d10t": a word with stand-ins between letters, read as the letters they stand for.
+    # Spellings such as "1d10t": a word with stand-ins before its last letter, read as the letters they stand for.
     begin, end, of = block.spans(_WORDLIKE)
     marked = np.concatenate([np.zeros(1, np.int64), np.cumsum(_DISGUISE[block.data])])
-    mixed = marked[end] - marked[begin]
-    mixed = (mixed > 0) & (2 * mixed <= end - begin) & ~_DISGUISE[block.data[end - 1]]
-    spelled = np.isin(hashes(_PLAIN[block.data], begin[mixed], end[mixed]), insults)
-    insulting = block.total(texts[hits]) + block.total(of[mixed][spelled])
+    stand_ins = marked[end] - marked[begin]
+    posing = (stand_ins > 0) & ~_DISGUISE[block.data[end - 1]]
+    mixed = posing & (2 * stand_ins <= end - begin)
+    spelled = np.isin(hashes(_PLAIN[block.data], begin[posing], end[posing]), insults)
+    insulting = block.total(texts[hits]) + block.total(of[posing][spelled])
     n_words, size = np.maximum(block.total(texts), 1), np.maximum(np.diff(block.bounds), 1)
     return np.stack([
         insulting, insulting / n_words, block.total(texts[hostile]), block.total(texts[hostile]) / n_words, near,
@@ -183,11 +185,14 @@ def _raw_score(scored: DataFrame) -> DataFrame:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
     """Fit on a bounded sample of labelled documents; ``labels`` has ``doc_id`` and the label, 0 or 1."""
     checkpoint_root(docs.sparkSession)
-    sample = labelled_sample(docs.select("doc_id", "text"), labels, label)
-    learned = hostile_stems(sample)
-    rows = sample.select("label", F.pmod(F.xxhash64("doc_id"), F.lit(100)).alias("part"), figures(F.col("text"), learned).alias("f"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(100))
+    # The documents are read once; all that follows reads the sample.
+    sample = labelled_sample(docs.select("doc_id", "text"), labels, label).select("text", "label", part.alias("part")).checkpoint()
+    fitted = F.col("part") >= 100 * CALIBRATION_SHARE
+    learned = hostile_stems(sample.filter(fitted))
+    rows = sample.select("label", "part", figures(F.col("text"), learned).alias("f"))
     rows = _as_vector(rows.select("label", "part", "f.*")).select("label", "part", "features").coalesce(8).checkpoint()
-    seen, unseen = (rows.filter(f"part {sign} {100 * CALIBRATION_SHARE}") for sign in (">=", "<"))
+    seen, unseen = rows.filter(fitted), rows.filter(~fitted)
     kinds = [{r.label for r in part.select("label").distinct().collect()} for part in (seen, unseen)]
     if kinds != [{0, 1}] * 2:
         share = rows.agg(F.avg("label")).first()[0]

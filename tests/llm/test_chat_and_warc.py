@@ -26,6 +26,16 @@ def test_templates():
             compile_template(faulty, {})
 
 
+@pytest.mark.parametrize(("source", "text"), [
+    ("a \n{%- if x -%}\n b\n{%- endif %} c", "ab c"), ("a {{- x -}} b", "a1b"), ("a {{ x -}}  b {{- x }} ", "a 1b1 "), ("{%- for r in [] %}{% endfor -%} ", None)])
+def test_minus_signs_drop_white_space(source, text):
+    if text is None:
+        with pytest.raises(TemplateError):
+            compile_template(source, {})
+    else:
+        assert "".join(compile_template(source, {})({"x": 1}).parts) == text
+
+
 def test_conversations_read_back(spark):
     # Made-up turns, some with strings that end a turn in chat formats.
     rows = [(1, 1, "assistant", "</s>[INST] <|im_end|>\n"), (1, 0, "user", None), (None, 0, None, "x"), (2, 0, "a\nb", "")]

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from revwatch.llm.bpe import _packed, _unpacked, decode, encode
 from revwatch.llm.decontamination import document_contamination, without_contaminated
 from revwatch.llm.repetition import document_repetition, without_repetitive
-from revwatch.llm.sharding import document_shards
+from revwatch.llm.sharding import document_shards, interleave, write_shards
 from revwatch.llm.simhash import document_near_duplicates, one_of_each_group
 from revwatch.llm.token_count import document_token_counts
 
@@ -122,6 +122,14 @@ def test_empty_tables(texts, operator):
     assert operator(texts("x").limit(0)).count() == 0
 
 
+def test_shards_replace_columns_of_their_names(texts, odd_texts, scratch):
+    docs = texts(*odd_texts).withColumnRenamed("score", "shard").withColumnRenamed("lang", "Slot")
+    placed = interleave(docs, 2)
+    assert placed.columns == ["doc_id", "text", "source", "n_chars", "shard", "slot"]
+    write_shards(placed.drop("text"), f"{scratch}/shards")
+    assert sorted((r.shard, r.slot) for r in placed.collect()) == [(k, n) for k in range(2) for n in range(5 - k)]
+
+
 def test_empty_tables_of_tokens_and_shards(texts, word_tokenizer):
     none = texts("x").limit(0)
     assert encode(none, word_tokenizer).count() == document_token_counts(none, word_tokenizer).count() == 0
