@@ -23,22 +23,19 @@ def decoded_nothing() -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNull() for c in TRANSACTION_FIELDS])
 
 
-def first_copies(messages: DataFrame, value_col: str = "value", order_by: Sequence[str] = POSITION) -> DataFrame:
-    """One row per distinct payload, with the position of its first message.
-
-    Each task keeps one row per payload before the shuffle, so a message sent
-    over and over is no hot key.
-    """
-    first = F.min(F.struct(*order_by)).alias("_first")
-    return messages.groupBy(value_col).agg(first).select(value_col, "_first.*")
-
-
 def dead_letters(messages: DataFrame, value_col: str = "value", keep: Sequence[str] = POSITION) -> DataFrame:
     """Every message that yields no field, with its payload as it came."""
     return decode_transactions(messages, value_col, [*keep, value_col]).where(decoded_nothing()).select(*keep, value_col)
 
 
 def landed_transactions(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Position and fields of every transaction, without later copies and undecodable messages."""
-    firsts = decode_transactions(first_copies(messages, value_col), value_col, ["partition", "offset", "timestamp"])
-    return firsts.where(~decoded_nothing())
+    """Position and fields of every transaction, without later copies and undecodable messages.
+
+    Payloads are compared by checksum, so only these and decoded fields are
+    shuffled. Each task keeps one row per payload before, so a message sent over
+    and over is no hot key.
+    """
+    first = F.min(F.struct(*POSITION)).alias("first")
+    firsts = messages.groupBy(F.sha2(value_col, 256)).agg(first).select("first.partition", "first.offset")
+    rows = decode_transactions(messages, value_col, ["partition", "offset", "timestamp"]).where(~decoded_nothing())
+    return rows.join(firsts, ["partition", "offset"], "left_semi")

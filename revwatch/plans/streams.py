@@ -30,7 +30,7 @@ from revwatch.plans.landing import revenue_rollup
 from revwatch.plans.topic import TRIGGER_SECONDS, topic_lateness
 from revwatch.plans.topic import arrival_blocks as topic_blocks
 from revwatch.session import use_utc, work_dir
-from revwatch.sources.replay import replay_stream, stage_batches
+from revwatch.sources.replay import files_needed, replay_stream, stage_batches
 from revwatch.sources.sinks import append_table, start_parquet_sink, start_update_feed
 from revwatch.sources.tables import interval_index, interval_start, read_landing, read_messages
 from revwatch.streaming.batch_scorer import read_batch_alerts, start_batch_scorer
@@ -80,13 +80,14 @@ class Replay:
         self.batch_col = batch_col
         self.source = f"{run}/source"
         self.schema = table.schema
+        self.files = files_needed(table, batch_col)
 
     def stage(self, where=None) -> list[int]:
         rows = self.table if where is None else self.table.where(where)
-        return stage_batches(rows, self.batch_col, self.source, f"{self.run}/staging")
+        return stage_batches(rows, self.batch_col, self.source, f"{self.run}/staging", self.files)
 
     def stream(self) -> DataFrame:
-        return replay_stream(self.spark, self.source, self.schema)
+        return replay_stream(self.spark, self.source, self.schema, self.files)
 
 
 def _landing_replay(spark: SparkSession, folder: str, name: str, columns: list[str]) -> Replay:

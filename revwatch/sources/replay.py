@@ -23,7 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-FILES_PER_BATCH = 4
+#: Fewest files of a batch, and the rows that one file should hold.
+FILES_PER_BATCH, ROWS_PER_FILE = 4, 250_000
+
+
+def files_needed(df: DataFrame, batch_col: str) -> int:
+    """Files for the largest batch. All batches get as many, so one trigger can take exactly one batch."""
+    largest = df.groupBy(batch_col).count().agg(F.max("count")).first()[0] or 0
+    return max(FILES_PER_BATCH, -(-largest // ROWS_PER_FILE))
 
 
 def _fs(spark: SparkSession, path: str):

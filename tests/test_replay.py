@@ -3,6 +3,9 @@
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from revwatch.sources import replay
 from revwatch.sources.replay import replay_stream, stage_batches
 from revwatch.streaming.monitor import await_all
 
@@ -24,3 +27,9 @@ def test_each_trigger_reads_one_whole_batch(spark, scratch):
     run()
     assert seen == [{0: 50}, {1: 1}, {3: 200}, {7: 50}]
     assert len([f for f in os.listdir(source) if f.endswith(".parquet")]) == 12
+
+
+def test_files_follow_the_largest_batch(spark, monkeypatch):
+    monkeypatch.setattr(replay, "ROWS_PER_FILE", 10)
+    assert replay.files_needed(spark.range(100).selectExpr("id", "if(id < 75, 0, id) batch"), "batch") == 8
+    assert replay.files_needed(spark.range(0).withColumn("batch", F.lit(1)), "batch") == replay.FILES_PER_BATCH
