@@ -30,25 +30,29 @@ from pyspark.sql import types as T
 from revwatch.functions.rules import usable_amount
 
 
+#: Most blocks that a table is cut into; a larger table has larger blocks.
+MOST_BLOCKS = 10_000
+
+
 def time_blocks(rows: DataFrame, ts_col: str, target_rows: int = 100_000) -> Column:
-    """A block expression over a timestamp: runs of 2^k microseconds, with k
-    chosen from the data so an average block holds at most ``target_rows`` rows.
+    """A block expression over a timestamp: consecutive runs of about ``target_rows`` rows each.
 
-    One aggregate over the timestamp column (its min, max and count) sizes the
-    blocks; the block width grows and shrinks with the data's density, so a
-    block stays bounded as volume grows over a fixed time span.
+    Runs are cut at quantiles of the timestamp, so a burst is split into as many
+    blocks as its rows need. Only rows of the same microsecond always stay
+    together. A row's run is found by halving the list of cuts.
     """
-    stats = rows.agg(
-        F.min(F.unix_micros(F.col(ts_col))).alias("lo"),
-        F.max(F.unix_micros(F.col(ts_col))).alias("hi"),
-        F.count(F.col(ts_col)).alias("n"),
-    ).first()
-    bits = 0
-    if stats["n"]:
-        span = max(int(stats["hi"]) - int(stats["lo"]), 1)
-        width = span * target_rows // max(int(stats["n"]), 1)
-        bits = max(width, 1).bit_length() - 1
-    return F.shiftright(F.unix_micros(F.col(ts_col)), bits)
+    micros = F.unix_micros(F.col(ts_col))
+    n = rows.agg(F.count(ts_col)).first()[0]
+    blocks = min(-(-n // target_rows), MOST_BLOCKS)
+    if blocks <= 1:
+        return F.lit(0)
+    shares = [k / blocks for k in range(1, blocks)]
+    found = rows.agg(F.percentile_approx(micros, shares, 10 * blocks)).first()[0]
+    cuts = sorted(set(found))
+    listed = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>")
+    halves = [1 << k for k in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(F.lit(halves), F.lit(0), lambda at, half: at + F.when(
+        F.try_element_at(listed, at + half) < micros, half).otherwise(0))
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:

@@ -42,8 +42,8 @@ ALERT_OUTPUT = ["partition", "offset", "account_id", "transaction_id", "amount",
 
 
 def arrival_blocks(messages: DataFrame):
-    """Runs of broker time sized to the data: coarse, never decreasing cuts of
-    the arrival order holding a bounded number of messages each."""
+    """Runs of broker time cut at its quantiles: they never decrease along the
+    arrival order, and hold a bounded number of messages each, also in a burst."""
     return [time_blocks(messages, "timestamp")]
 
 
