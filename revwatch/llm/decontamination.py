@@ -31,6 +31,8 @@ from revwatch.session import checkpoint_root
 WINDOW, GRAM = 10, 5
 REACH = WINDOW - GRAM
 BITMAP_BITS, BUCKET_BITS = 24, 15
+#: Up to so many contaminated documents are sent to all executors as ids and hashes, some 50 MB; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 _HIT = "key long, at int, size int, before array<long>, after array<long>"
 SCHEMA = f"n_words long, hits array<struct<{_HIT}>>"
 
@@ -184,5 +186,7 @@ def document_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that share no passage with the benchmark."""
     found = overlaps(docs, items).filter(F.size("spans") > 0).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct().checkpoint()
+    if found.count() <= BROADCAST_ROWS:
+        found = F.broadcast(found)
     return docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_hash"]), "left_anti")
