@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from revwatch.llm.components import components, merge_labels
 from revwatch.llm.words import SPACED, Block, blocks
+from revwatch.operators.history import encoded_keys
 from revwatch.session import checkpoint_root
 
 BITS = 64
@@ -222,18 +223,19 @@ def one_of_each_group(docs: DataFrame, shingle: int = SHINGLE, radius: int = RAD
     """One document of each class: that with the smallest id, and of those that share it, the smallest text hash.
 
     Missing ids come last. Rows that agree in id and text are one document and
-    stay once.
+    stay once. Whole texts are shuffled once, by the columns that tell documents apart.
     """
     checkpoint_root(docs.sparkSession)
     document = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
     marked = docs.select(simhash("text", shingle).alias("fingerprint"), document.alias("document"))
     first = marked.groupBy("fingerprint").agg(F.min("document").alias("first")).checkpoint()
     chosen = _rooted(first, radius).groupBy("root").agg(F.min("first").alias("first")).select(
-        F.col("first.id").alias("_id"), F.col("first.hash").alias("_hash"))
-    return (
-        docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_id"]) & (F.xxhash64(docs["text"]) == chosen["_hash"]), "left_semi")
-        .dropDuplicates(["doc_id", "text"])
-    )
+        F.col("first.id").alias("doc_id"), F.col("first.hash").alias("_document_hash"))
+    names = ["_document_v0", "_document_n0", "_document_hash"]
+    chosen = chosen.select(*[c.alias(n) for n, c in encoded_keys(chosen, ["doc_id"], "_document_")], "_document_hash")
+    keyed = docs.select(
+        "*", *[c.alias(n) for n, c in encoded_keys(docs, ["doc_id"], "_document_")], F.xxhash64("text").alias("_document_hash"))
+    return keyed.join(chosen, names, "left_semi").dropDuplicates(names).select(*docs.columns)
 
 
 def document_near_duplicates(docs: DataFrame) -> DataFrame:
