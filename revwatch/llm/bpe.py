@@ -16,7 +16,8 @@ so the join is by index, and the vocabulary file bounds the list's size.
 
 Cases: a null or empty text has no ids and decodes to an empty text; special
 tokens inside a text are found as the tokenizer's library does by default;
-repeated rows are encoded each; an empty table gives an empty table.
+repeated rows are encoded each; a text longer than a block is a block of its
+own; other columns do not matter; an empty table gives an empty table.
 """
 
 from __future__ import annotations

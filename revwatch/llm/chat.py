@@ -7,8 +7,8 @@ and reading the text back gives every turn as it was.
 
 Cases: a null role or text counts as empty; turns that share a number are
 ordered by role and text; repeated rows are turns of their own; rows without a
-conversation id form one conversation; roles and texts may hold anything,
-control strings and line ends included; an empty table gives an empty table. A
+conversation id form one conversation; roles and texts may hold anything of any
+length, control strings and line ends included; other columns do not matter; an empty table gives an empty table. A
 conversation is one row of output, so its turns meet in one task.
 """
 

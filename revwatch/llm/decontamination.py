@@ -15,7 +15,8 @@ Documents keep only hashes that may be in the benchmark, by a bitmap of
 
 Cases: a null or empty text has no words and no hits; an item without words
 matches nothing; items that share an id count once; documents that repeat an id
-are looked at row by row; an empty benchmark leaves all documents clean.
+are looked at row by row; texts are read whole; other columns do not matter; an
+empty benchmark leaves all documents clean; without documents the result is empty.
 """
 
 from __future__ import annotations

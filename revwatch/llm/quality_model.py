@@ -12,7 +12,8 @@ where the documents are.
 
 Cases: a null or empty text gets a score from its remaining features; a null
 length has a bucket of its own; texts are read whole; without labelled rows
-every score is 0.5; equal rows score equally.
+every score is 0.5; equal rows score equally; other columns do not matter; an
+empty table gives an empty table.
 """
 
 from __future__ import annotations

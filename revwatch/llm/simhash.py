@@ -20,8 +20,8 @@ Each task reports a spanning forest of the links it found instead of the links,
 and classes come from rounds of joins over those few edges.
 
 Cases: a null or empty text has fingerprint zero, linked like any other; long
-texts are hashed whole; equal rows are copies of each other; an empty table
-gives an empty table.
+texts are hashed whole; equal rows are copies of each other; other columns do
+not matter; an empty table gives an empty table.
 """
 
 from __future__ import annotations

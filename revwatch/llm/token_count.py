@@ -15,8 +15,8 @@ shorter prefixes, and only prefixes within the reach of a token that may still
 grow can matter later. These are the machine's state.
 
 Cases: a null or empty text has no tokens; special tokens inside a text count as
-one each, as in the tokenizer's library; texts are read whole; an empty table
-gives an empty table.
+one each, as in the tokenizer's library; texts are read whole; repeated rows are
+counted each; other columns do not matter; an empty table gives an empty table.
 """
 
 from __future__ import annotations

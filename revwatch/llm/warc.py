@@ -12,7 +12,8 @@ one record, never a whole file.
 
 Cases: a null page has an empty payload; a null or odd URL is written on one
 line; payloads may hold blank lines or text that looks like a record; equal rows
-have a capture each; records that repeat an id are one capture; an empty table
+have a capture each; records that repeat an id are one capture; long pages are
+kept whole; other columns do not matter; an empty table
 gives archives without records.
 """
 
