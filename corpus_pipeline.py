@@ -2,6 +2,12 @@
 
 Usage: ``run(spark, folder)`` over a folder with the tables ``documents``,
 ``labels`` and ``benchmark``. Every stage works on what the one before it kept.
+
+Cases: documents without text, or with too little of it, go in the first stage;
+texts are read whole; rows that agree in id and text come out once; of ties the
+smallest id stays; other columns are carried along up to the last stage; an
+empty table gives an empty result, and without labels or benchmark items their
+stages keep what they are given.
 """
 
 from __future__ import annotations
