@@ -27,7 +27,8 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -166,26 +167,34 @@ def decode(ids: str | Column, path: str) -> Column:
     return F.arrow_udf(of_lists, "string").asNondeterministic()(ids)
 
 
-def encode_words(lists: DataFrame, path: str) -> DataFrame:
-    """The ``ids`` of listed words, end to end, with their ``sizes`` and the words' places in the block, all packed.
-
-    All lists that may share words come one after another to one task, which
-    encodes each distinct word of a batch once.
-    """
-    def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            listed = [words.split(b"\n") for words in batch.column(1).to_pylist()]
-            table = {w: k for k, w in enumerate(dict.fromkeys(chain.from_iterable(listed)))}
-            encoded, rows = _encoded(list(table), path), []
+def _encoded_lists(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """Encode word lists that come in order of their ``part``; a word's ids are kept until its part ends."""
+    part, table, encoded = None, {}, pa.array([], _IDS)
+    for batch in batches:
+        rows = []
+        for own, run in groupby(zip(batch["part"].to_pylist(), batch["words"].to_pylist(), strict=True), itemgetter(0)):
+            if own != part:
+                part, table, encoded = own, {}, pa.array([], _IDS)
+            listed, known = [words.split(b"\n") for _, words in run], len(table)
+            for word in chain.from_iterable(listed):
+                table.setdefault(word, len(table))
+            encoded = pa.concat_arrays([encoded, _encoded(list(islice(table, known, None)), path)])
             for words in listed:
                 ids = encoded.take(pa.array([table[w] for w in words], pa.int32()))
                 rows.append((_packed(ids.value_lengths().to_numpy()), _packed(ids.flatten().to_numpy())))
-            sizes, ids = zip(*rows, strict=True) if rows else ((), ())
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(2), pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())], ["of_block", "places", "sizes", "ids"])
+        sizes, ids = zip(*rows, strict=True) if rows else ((), ())
+        yield pa.RecordBatch.from_arrays([
+            batch["block"], batch["places"], pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())], ["of_block", "places", "sizes", "ids"])
 
-    return lists.repartition("part").sortWithinPartitions("part").select("block", "words", "places").mapInArrow(
-        of_rows, "of_block long, places binary, sizes binary, ids binary")
+
+def encode_words(lists: DataFrame, path: str) -> DataFrame:
+    """The ``ids`` of listed words, end to end, with their ``sizes`` and the words' places in the block, all packed.
+
+    All lists that may share words come one after another to one task, so each
+    distinct word of the table is encoded once.
+    """
+    return lists.repartition("part").sortWithinPartitions("part").select("block", "part", "words", "places").mapInArrow(
+        lambda batches: _encoded_lists(batches, path), "of_block long, places binary, sizes binary, ids binary")
 
 
 def _numbers(column: pa.ChunkedArray) -> list[np.ndarray]:

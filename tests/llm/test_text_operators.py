@@ -4,10 +4,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+from revwatch.llm import bpe
 from revwatch.llm.bpe import _packed, _unpacked, decode, encode
 from revwatch.llm.decontamination import document_contamination, without_contaminated
 from revwatch.llm.repetition import document_repetition, without_repetitive
@@ -112,6 +114,27 @@ def test_tokens_match_the_library(texts, odd_texts, word_tokenizer):
         assert got[k].text == library.decode(ids, skip_special_tokens=False)
 
 
+def test_a_word_is_encoded_once_however_its_lists_are_batched(word_tokenizer, monkeypatch):
+    lists = [(0, 1, ["the", "cat"]), (1, 1, ["cat", "sat"]), (2, 1, ["the", "sat", "unmistakably"]), (0, 2, ["on"]), (1, 2, ["on", "mats"])]
+    seen, encoded = [], bpe._encoded
+    monkeypatch.setattr(bpe, "_encoded", lambda words, path: seen.extend(words) or encoded(words, path))
+
+    def batches(size):
+        for k in range(0, len(lists), size):
+            block, part, words = zip(*lists[k:k + size], strict=True)
+            yield pa.RecordBatch.from_pydict({
+                "block": block, "part": part, "words": ["\n".join(w).encode() for w in words],
+                "places": [_packed(np.arange(len(w))) for w in words]})
+
+    tokenizer = Tokenizer.from_file(word_tokenizer)
+    expected = [[i for w in words for i in tokenizer.encode(w, add_special_tokens=False).ids] for _, _, words in lists]
+    for size in (1, 2, 5):
+        seen.clear()
+        rows = [r for b in bpe._encoded_lists(batches(size), word_tokenizer) for r in b.to_pylist()]
+        assert [_unpacked(r["ids"]).tolist() for r in rows] == expected
+        assert sorted(seen) == sorted({w.encode() for _, _, words in lists for w in words})
+
+
 @pytest.mark.parametrize("numbers", [[], [0, 2**24 - 1], [2**24, 5, 2**31 - 1]])
 def test_packed_numbers_come_back(numbers):
     assert _unpacked(_packed(np.array(numbers, np.int32))).tolist() == numbers
