@@ -62,11 +62,13 @@ def start_health(transactions: DataFrame, root: str, checkpoint: str, seconds: i
     :func:`read_health` and :func:`read_held_back`.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+        # Counts are few, so adaptive execution adds up many shuffle partitions in one table of one task. Merging
+        # them afterwards, with coalesce, would make that task set up a table for each.
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
         batch = batch.persist()  # decoded once for both tables
         try:
             write_version(batch.where(dated_ahead(seconds=ahead_seconds)), f"{root}/held_back", batch_id)
-            write_version(message_counts(batch, seconds, ahead_seconds).coalesce(1), f"{root}/counts", batch_id)
+            write_version(message_counts(batch, seconds, ahead_seconds), f"{root}/counts", batch_id)
         finally:
             batch.unpersist()
 

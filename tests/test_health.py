@@ -1,12 +1,14 @@
 """Messages dated far ahead close no window, and each interval's messages are counted by kind."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from revwatch.functions.codec import decode_transactions
 from revwatch.plans import streams, topic
 from revwatch.sources.replay import replay_stream, stage_batches
+from revwatch.streaming import health
 from revwatch.streaming.health import read_health, read_held_back, start_health
 from revwatch.streaming.monitor import MonitorPaths, await_all, start_monitor
 from tests.compare import assert_matches_sql
@@ -52,5 +54,19 @@ def test_one_message_dated_next_year_closes_no_window(spark, scratch):
     assert nearer == usual - 1 and read_health(spark, f"{scratch}/nearer/health").orderBy("interval").collect() == report
 
 
+def test_no_task_holds_a_table_of_counts_for_each_shuffle_partition(spark, scratch, monkeypatch):
+    plans, write = {}, health.write_version
+
+    def noted(rows, root, batch_id):
+        plans[os.path.basename(root)] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(rows, root, batch_id)
+
+    monkeypatch.setattr(health, "write_version", noted)
+    _run(spark, scratch, dt.timedelta(), None)
+    assert "HashAggregate" in plans["counts"] and "Coalesce" not in plans["counts"]
+    files = [f for f in os.listdir(f"{scratch}/health/counts/batch=0") if f.endswith(".parquet")]
+    assert len(files) == 1
+
+
 def test_health_of_the_topic(spark, odd):
     assert_matches_sql(streams.stream_health(spark, odd), topic.STREAM_HEALTH_SQL, odd, ["txn_messages"])
