@@ -85,7 +85,9 @@ def publish_batches(root: str, order_by: Sequence[str], blocks: Callable[[DataFr
             flagged = flagged_rows(batch, batch_id, totals, order_by, blocks(batch))
             tables.write(ALERTS, flagged.select("interval", *output), batch_id)
             totals.add(batch, batch_id)
-            tables.write("intervals", batch.groupBy("interval").agg(F.max("event_time").alias("latest")).coalesce(1), batch_id)
+            # The few rows are moved once more to one file. Coalesce would make its task set up a table for each shuffle partition.
+            latest = batch.groupBy("interval").agg(F.max("event_time").alias("latest"))
+            tables.write("intervals", latest.repartition(1), batch_id)
             _write_windows(tables, batch, batch_id, lateness_seconds)
             tables.publish(batch_id)
         finally:

@@ -1,6 +1,7 @@
 """Readers see the windows and alerts of a micro-batch together, also around a crash."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,5 +62,20 @@ def test_a_crash_between_the_tables_shows_neither(spark, scratch, transactions,
     assert sorted(r.offset for r in broken.read("alerts").collect()) == [12, 25, 38, 51, 64]
 
 
+def test_no_task_holds_a_table_of_intervals_for_each_shuffle_partition(spark, scratch, transactions, monkeypatch):
+    plans, write = {}, snapshots.write_version
+
+    def noted(rows, root, batch_id):
+        plans[os.path.basename(root)] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(rows, root, batch_id)
+
+    monkeypatch.setattr(snapshots, "write_version", noted)
+    stage_batches(transactions.where("slice = 0"), "slice", f"{scratch}/source", f"{scratch}/staging")
+    await_all([_start(spark, scratch, transactions)], 300)
+    assert "HashAggregate" in plans["intervals"] and "Coalesce" not in plans["intervals"]
+    files = [f for f in os.listdir(f"{scratch}/tables/intervals/batch=0") if f.endswith(".parquet")]
+    assert len(files) == 1
+
+
 def test_snapshots_of_the_topic(spark, odd):
     assert_matches_sql(streams.monitor_common_snapshot(spark, odd), topic.MONITOR_COMMON_SNAPSHOT_SQL, odd, ["txn_messages"])
